@@ -1,0 +1,165 @@
+"""Sensor CSV ingest: landed lines to the raw readings table, all or nothing per file.
+
+Files are judged in ascending name order against the raw table's
+contract. The accepted rows carry the name of their file into the raw
+table, in the same write, so the table itself records which files are
+loaded: a rerun or a restart after a stop skips them and never loads a
+file twice.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from field_telemetry import schemas
+from field_telemetry.operators import csv_lines as C
+from field_telemetry.operators.file_order import accept_in_order
+from field_telemetry.operators.pivot import field_conditions, metric_overflows
+from field_telemetry.plans import DEFAULT_RUN_TS
+from field_telemetry.plans.trusted_jobs import refresh_trusted
+from field_telemetry.session import new_path
+from field_telemetry.sources import layers
+from field_telemetry.sources.tables import read_table
+
+SOURCE_FILE = "source_file"
+
+
+@dataclass
+class SensorIngest:
+    """Outcome of one ingest run."""
+
+    appended: DataFrame
+    verdicts: DataFrame
+
+
+def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str) -> DataFrame:
+    """One row per file: data_rows, accepted and the sorted list of broken rules."""
+    files, ids = C.local_verdicts(lines, stored_ids)
+    files = layers.stage(files, f"{work_path}/files")
+    local_rules = [F.col(r) for r in C.ALL_RULES]
+    ok = None
+    for r in local_rules:
+        ok = ~r if ok is None else ok & ~r
+    candidates = files.where(ok).select("file_name")
+    order = accept_in_order(candidates, ids, f"{work_path}/order")
+    j = files.join(order, "file_name", "left")
+    across = F.coalesce(~F.col("accepted"), F.lit(False))
+    v = C.violations_column(across)
+    return j.select("file_name", "data_rows", (F.size(v) == 0).alias("accepted"),
+                    v.alias("violations"))
+
+
+def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(raw_path).select(SOURCE_FILE).distinct()
+    except Exception:
+        return None
+
+
+def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_path: str,
+                 run_ts=DEFAULT_RUN_TS) -> SensorIngest:
+    """Append the accepted files of ``lines`` to the raw table at ``raw_path``.
+
+    ``stored`` is the raw readings already stored elsewhere (the ids a new
+    file must not repeat); rows already at ``raw_path`` count as stored too.
+    Files already loaded at ``raw_path`` are skipped.
+    """
+    work = new_path(spark, "sensor-ingest")
+    done = loaded_files(spark, raw_path)
+    stored_ids = stored.select("reading_id")
+    if done is not None:
+        lines = lines.join(done.withColumnRenamed(SOURCE_FILE, "file_name"), "file_name", "left_anti")
+        stored_ids = stored_ids.unionByName(spark.read.parquet(raw_path).select("reading_id"))
+    verdicts = layers.stage(file_verdicts(lines, stored_ids, work), f"{work}/verdicts")
+    accepted = verdicts.where("accepted").select("file_name")
+    parsed = C.parse_lines(lines.join(accepted, "file_name", "left_semi"))
+    rows = C.typed_rows(parsed, run_ts)
+    staged = layers.stage(rows.select(*schemas.RAW_COLUMNS, F.col("file_name").alias(SOURCE_FILE)),
+                          f"{work}/rows")
+    layers.write_layer(staged, raw_path, "event_timestamp", mode="append")
+    verdicts.write.mode("append").parquet(f"{raw_path}/_file_verdicts")
+    return SensorIngest(staged.select(*schemas.RAW_COLUMNS), verdicts)
+
+
+def _lines(spark, d):
+    return read_table(spark, d, "sensor_csv_lines")
+
+
+def _readings(spark, d):
+    return read_table(spark, d, "readings")
+
+
+def read_readings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed CSV lines as text fields bound by header name."""
+    return C.read_readings_csv(_lines(spark, tables_dir))
+
+
+def reading_file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed file's verdict against the raw table's contract."""
+    return file_verdicts(_lines(spark, tables_dir), _readings(spark, tables_dir).select("reading_id"),
+                         new_path(spark, "verdicts"))
+
+
+def repeated_reading_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ids of the batch found on several lines or already stored."""
+    parsed = C.parse_lines(_lines(spark, tables_dir))
+    ids = parsed.select("file_name", C.canonical_uuid(F.col("reading_id")).alias("reading_id")) \
+        .where(F.col("reading_id").isNotNull())
+    per_id = ids.groupBy("reading_id").agg(F.count(F.lit(1)).alias("lines"),
+                                           F.count_distinct("file_name").alias("files"))
+    stored = _readings(spark, tables_dir).select("reading_id").distinct().withColumn("stored", F.lit(True))
+    j = per_id.join(stored, "reading_id", "left")
+    s = F.coalesce(F.col("stored"), F.lit(False))
+    return j.where((F.col("lines") >= 2) | s).select("reading_id", "lines", "files", s.alias("stored"))
+
+
+def ingest_readings(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Load the landed files into a raw table; the rows appended."""
+    raw_path = new_path(spark, "raw")
+    return ingest_files(spark, _lines(spark, tables_dir), _readings(spark, tables_dir), raw_path,
+                        run_ts).appended
+
+
+def affected_dates(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Event dates the accepted rows touch, which bound an incremental refresh."""
+    rows = ingest_readings(spark, tables_dir, run_ts)
+    return (rows.groupBy(F.to_date("event_timestamp").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("new_rows"),
+                 F.count_distinct("field_id", "event_timestamp").alias("groups")))
+
+
+def sensor_load_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Files and lines read, files accepted and rejected, rows appended."""
+    result = ingest_files(spark, _lines(spark, tables_dir), _readings(spark, tables_dir),
+                          new_path(spark, "raw"), run_ts)
+    v = result.verdicts.agg(F.count(F.lit(1)).alias("files"),
+                            F.count_if("accepted").alias("accepted_files"),
+                            F.count_if(~F.col("accepted")).alias("rejected_files"),
+                            F.sum("data_rows").cast("long").alias("data_lines"))
+    a = result.appended.agg(F.count(F.lit(1)).alias("appended_rows"))
+    both = (v.select("*", F.lit(None).cast("long").alias("appended_rows"))
+            .unionByName(a.select(*[F.lit(None).cast("long").alias(c) for c in
+                                    ["files", "accepted_files", "rejected_files", "data_lines"]],
+                                  "appended_rows")))
+    return both.agg(*[F.max(c).alias(c) for c in
+                      ["files", "accepted_files", "rejected_files", "data_lines", "appended_rows"]])
+
+
+def trusted_overflow_check(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Groups and metrics that cannot be stored once the landed files are loaded."""
+    rows = ingest_readings(spark, tables_dir, run_ts)
+    all_rows = _readings(spark, tables_dir).unionByName(rows)
+    return metric_overflows(field_conditions(all_rows))
+
+
+def ingest_and_refresh_trusted(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """Load the landed files into raw, then refresh the trusted table from all raw rows."""
+    readings = _readings(spark, tables_dir)
+    appended = ingest_files(spark, _lines(spark, tables_dir), readings, new_path(spark, "raw"),
+                            run_ts).appended
+    target = read_table(spark, tables_dir, "trusted_readings")
+    return refresh_trusted(spark, readings.unionByName(appended), target,
+                           new_path(spark, "trusted"), run_ts).table
