@@ -20,9 +20,11 @@ REQUIRED = schemas.RAW_REQUIRED
 
 # One field followed by its comma (a comma is appended to every line): a
 # quoted field running to its closing quote, a quoted field left open to
-# the end of the line, or plain text up to the next comma.
-_FIELD = r'("(?:[^"]|"")*"|"(?:[^"]|"")*(?=,$)|[^,]*),'
-_CLOSED = r'^"(?:[^"]|"")*"$'
+# the end of the line, or plain text up to the next comma. Possessive
+# quantifiers consume runs of characters without backtracking, so long
+# payloads cost linear time and no stack.
+_FIELD = r'("(?:[^"]++|"")*+"|"(?:[^",]++|""|,(?!$))*+(?=,$)|[^,]*+),'
+_CLOSED = r'^"(?:[^"]++|"")*+"$'
 
 # A decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
