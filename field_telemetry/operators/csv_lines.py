@@ -14,6 +14,7 @@ from field_telemetry import schemas
 from field_telemetry.functions import jsonfields as J
 from field_telemetry.functions.ids import canonical_uuid, is_uuid_text
 from field_telemetry.functions.timeparse import parse_wall_clock
+from field_telemetry.sources.layers import stage
 
 TEN = schemas.RAW_COLUMNS
 REQUIRED = schemas.RAW_REQUIRED
@@ -145,7 +146,8 @@ def header_checks(header_rows: DataFrame) -> DataFrame:
     return header_rows.select("file_name", unknown.alias("h_unknown"), missing.alias("h_missing"))
 
 
-def local_verdicts(lines: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def local_verdicts(lines: DataFrame, stored_ids: DataFrame,
+                   work_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-file rule flags that do not depend on other files of the batch.
 
     Returns (files, file_ids): one row per file with ``data_rows`` and a
@@ -157,6 +159,11 @@ def local_verdicts(lines: DataFrame, stored_ids: DataFrame) -> tuple[DataFrame,
     header_rows = headers(lines)
     parsed = parse_lines(lines, header_rows)
     checks = line_checks(parsed)
+    if work_path is not None:
+        # Parse once: the per-file flags, the id pairs and the order
+        # resolution all read the staged line checks.
+        checks = stage(checks, f"{work_path}/line-checks")
+        header_rows = stage(header_rows, f"{work_path}/headers")
     per_file = checks.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
         *[F.max(F.col(r)).alias(r) for r in LINE_RULES])

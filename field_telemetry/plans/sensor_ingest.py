@@ -37,7 +37,7 @@ class SensorIngest:
 
 def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str) -> DataFrame:
     """One row per file: data_rows, accepted and the sorted list of broken rules."""
-    files, ids = C.local_verdicts(lines, stored_ids)
+    files, ids = C.local_verdicts(lines, stored_ids, work_path)
     files = layers.stage(files, f"{work_path}/files")
     local_rules = [F.col(r) for r in C.ALL_RULES]
     ok = None
