@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from field_telemetry.operators import grid, pivot, quality, reshape, trusted_reports
+from field_telemetry.operators import grid, kpis, pivot, quality, reshape, trusted_reports
 from field_telemetry.operators import trusted as trusted_ops
 from field_telemetry.plans import DEFAULT_RUN_TS
 from field_telemetry.sources.tables import read_table, scan_layer
@@ -149,3 +149,8 @@ def scan_trusted_soil_status(spark: SparkSession, tables_dir: str,
     """Trusted rows with a given stored soil-moisture status."""
     return (scan_layer(_trusted(spark, tables_dir), soil_moisture_status=status)
             .select("trusted_id", "field_id", "event_timestamp", "soil_moisture_pct"))
+
+
+def refined_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily agronomic KPIs per field from the trusted table."""
+    return kpis.daily_field_kpis(_trusted(spark, tables_dir))
