@@ -62,6 +62,22 @@ def headers(lines: DataFrame) -> DataFrame:
     return h.select("file_name", split_fields(F.col("text")).alias("header"))
 
 
+# Header rows (one per file, a few hundred bytes each) are broadcast up to
+# this many files; beyond it the lines are joined to them by a shuffle.
+MAX_BROADCAST_HEADERS = 100_000
+
+
+def _attach_headers(data: DataFrame, header_rows: DataFrame) -> DataFrame:
+    """Join data lines to their file's header, broadcasting headers when few enough.
+
+    With broadcast headers the lines are bound where they are read and never
+    shuffled, so a file holding a large share of the lines adds no skew.
+    """
+    files = header_rows.count()
+    h = F.broadcast(header_rows) if files <= MAX_BROADCAST_HEADERS else header_rows
+    return data.join(h, "file_name")
+
+
 def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataFrame:
     """Data lines bound to their file's header names, as text, before any validation.
 
@@ -72,7 +88,7 @@ def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataF
     header_rows = header_rows if header_rows is not None else headers(lines)
     data = _clean(lines).where((F.col("line_no") > 1) & (F.length("text") > 0))
     data = data.select("file_name", "line_no", split_fields(F.col("text")).alias("_fields"))
-    j = data.join(header_rows, "file_name")
+    j = _attach_headers(data, header_rows)
     cols = [F.get(F.col("_fields"), F.array_position(F.col("header"), c).cast("int") - 1).alias(c)
             for c in TEN]
     return j.select("file_name", "line_no", *cols, F.col("header").alias("_header"),
@@ -146,8 +162,9 @@ def header_checks(header_rows: DataFrame) -> DataFrame:
     return header_rows.select("file_name", unknown.alias("h_unknown"), missing.alias("h_missing"))
 
 
-def local_verdicts(lines: DataFrame, stored_ids: DataFrame,
-                   work_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+def local_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str | None = None,
+                   parsed: DataFrame | None = None,
+                   header_rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per-file rule flags that do not depend on other files of the batch.
 
     Returns (files, file_ids): one row per file with ``data_rows`` and a
@@ -156,14 +173,16 @@ def local_verdicts(lines: DataFrame, stored_ids: DataFrame,
     Lines are reduced per file by a partial aggregate before the shuffle,
     so a very large file never gathers its lines in one task.
     """
-    header_rows = headers(lines)
-    parsed = parse_lines(lines, header_rows)
+    own_headers = header_rows is None
+    header_rows = headers(lines) if own_headers else header_rows
+    parsed = parsed if parsed is not None else parse_lines(lines, header_rows)
     checks = line_checks(parsed)
     if work_path is not None:
-        # Parse once: the per-file flags, the id pairs and the order
+        # Check once: the per-file flags, the id pairs and the order
         # resolution all read the staged line checks.
         checks = stage(checks, f"{work_path}/line-checks")
-        header_rows = stage(header_rows, f"{work_path}/headers")
+        if own_headers:
+            header_rows = stage(header_rows, f"{work_path}/file-headers")
     per_file = checks.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("data_rows"),
         *[F.max(F.col(r)).alias(r) for r in LINE_RULES])

@@ -35,9 +35,10 @@ class SensorIngest:
     verdicts: DataFrame
 
 
-def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str) -> DataFrame:
+def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str,
+                  parsed: DataFrame | None = None, header_rows: DataFrame | None = None) -> DataFrame:
     """One row per file: data_rows, accepted and the sorted list of broken rules."""
-    files, ids = C.local_verdicts(lines, stored_ids, work_path)
+    files, ids = C.local_verdicts(lines, stored_ids, work_path, parsed, header_rows)
     files = layers.stage(files, f"{work_path}/files")
     local_rules = [F.col(r) for r in C.ALL_RULES]
     ok = None
@@ -73,10 +74,13 @@ def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_p
     if done is not None:
         lines = lines.join(done.withColumnRenamed(SOURCE_FILE, "file_name"), "file_name", "left_anti")
         stored_ids = stored_ids.unionByName(spark.read.parquet(raw_path).select("reading_id"))
-    verdicts = layers.stage(file_verdicts(lines, stored_ids, work), f"{work}/verdicts")
+    # Parse once: the verdicts and the appended rows both read the staged lines.
+    header_rows = layers.stage(C.headers(lines), f"{work}/headers")
+    parsed = layers.stage(C.parse_lines(lines, header_rows), f"{work}/parsed")
+    verdicts = layers.stage(file_verdicts(lines, stored_ids, work, parsed, header_rows),
+                            f"{work}/verdicts")
     accepted = verdicts.where("accepted").select("file_name")
-    parsed = C.parse_lines(lines.join(accepted, "file_name", "left_semi"))
-    rows = C.typed_rows(parsed, run_ts)
+    rows = C.typed_rows(parsed.join(accepted, "file_name", "left_semi"), run_ts)
     staged = layers.stage(rows.select(*schemas.RAW_COLUMNS, F.col("file_name").alias(SOURCE_FILE)),
                           f"{work}/rows")
     layers.write_layer(staged, raw_path, "event_timestamp", mode="append")
