@@ -162,6 +162,24 @@ def header_checks(header_rows: DataFrame) -> DataFrame:
     return header_rows.select("file_name", unknown.alias("h_unknown"), missing.alias("h_missing"))
 
 
+# Batch ids are broadcast to probe the stored ids up to this many ids; a
+# larger batch is matched by a shuffle join instead.
+MAX_BROADCAST_IDS = 5_000_000
+
+
+def stored_matches(stored_ids: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """The distinct batch ids (column ``uuid``) that the stored table already holds.
+
+    The stored table is only scanned (its ``reading_id`` column) and probed
+    against the batch's ids, broadcast when their checked count is small
+    enough, so the history that grows with every load is never shuffled.
+    """
+    batch = batch_ids.select("uuid").distinct()
+    probe = F.broadcast(batch) if batch.count() <= MAX_BROADCAST_IDS else batch
+    hits = stored_ids.select(F.col("reading_id").alias("uuid")).join(probe, "uuid", "left_semi")
+    return hits.distinct()
+
+
 def local_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str | None = None,
                    parsed: DataFrame | None = None,
                    header_rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -188,7 +206,9 @@ def local_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str | Non
         *[F.max(F.col(r)).alias(r) for r in LINE_RULES])
     ids = checks.where(F.col("uuid").isNotNull()).groupBy("file_name", "uuid").agg(
         F.count(F.lit(1)).alias("copies"))
-    stored = stored_ids.select(F.col("reading_id").alias("uuid")).distinct()
+    if work_path is not None:
+        ids = stage(ids, f"{work_path}/ids")
+    stored = stored_matches(stored_ids, ids.select("uuid"))
     ids = ids.join(stored.withColumn("stored", F.lit(True)), "uuid", "left")
     repeated = ids.groupBy("file_name").agg(
         F.max((F.col("copies") > 1) | F.col("stored").isNotNull()).alias("repeated_id"))

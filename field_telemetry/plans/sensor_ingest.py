@@ -114,8 +114,10 @@ def repeated_reading_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(F.col("reading_id").isNotNull())
     per_id = ids.groupBy("reading_id").agg(F.count(F.lit(1)).alias("lines"),
                                            F.count_distinct("file_name").alias("files"))
-    stored = _readings(spark, tables_dir).select("reading_id").distinct().withColumn("stored", F.lit(True))
-    j = per_id.join(stored, "reading_id", "left")
+    stored = C.stored_matches(_readings(spark, tables_dir).select("reading_id"),
+                              per_id.select(F.col("reading_id").alias("uuid")))
+    j = per_id.join(stored.select(F.col("uuid").alias("reading_id"), F.lit(True).alias("stored")),
+                    "reading_id", "left")
     s = F.coalesce(F.col("stored"), F.lit(False))
     return j.where((F.col("lines") >= 2) | s).select("reading_id", "lines", "files", s.alias("stored"))
 
