@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from field_telemetry import schemas
-from field_telemetry.functions.bands import STATUS_OF_METRIC
 from field_telemetry.functions.ids import key_text, key_uuid
 from field_telemetry.operators.pivot import field_conditions, overflow_condition, to_trusted_types
 from field_telemetry.operators.upsert import keyed_upsert, merge_actions
@@ -100,7 +99,3 @@ def reconcile_layers(readings: DataFrame, trusted: DataFrame) -> DataFrame:
                                      F.lit(None).cast("long").alias("groups"), "trusted_rows")))
     out = both.agg(*[F.max(c).alias(c) for c in ["raw_rows", "groups", "trusted_rows"]])
     return out.withColumn("six_to_one", F.col("raw_rows") == 6 * F.col("groups"))
-
-
-__all__ = ["MetricOverflow", "trusted_batch", "check_overflow", "upsert_trusted",
-           "new_trusted_rows", "STATUS_OF_METRIC"]
