@@ -29,6 +29,8 @@ def accept_in_order(candidates: DataFrame, ids: DataFrame, work_path: str) -> Da
     cand_ids = ids.join(candidates.select("file_name"), "file_name", "left_semi")
     shared = cand_ids.groupBy("uuid").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
     pairs = stage(cand_ids.join(shared.select("uuid"), "uuid", "left_semi"), f"{work_path}/pairs")
+    if pairs.isEmpty():
+        return candidates.select("file_name", F.lit(True).alias("accepted"))
     state = stage(pairs.select("file_name").distinct().withColumn("state", F.lit("undecided")),
                   f"{work_path}/state-0")
     round_no = 0
