@@ -7,6 +7,7 @@ import json
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -28,7 +29,7 @@ CUT = re.compile(r"(?<=\S)(?= \S)")
 SLOTS = 1 << 16
 # How many of the most frequent words are merged once for all documents.
 MAX_WORDS = 200_000
-# Other words a task remembers; when full, it starts afresh.
+# Other words that a task remembers at most.
 MAX_OTHERS = 200_000
 
 
@@ -138,14 +139,13 @@ class WordIds(dict):
         import tiktoken
 
         super().__init__(known)
-        self.known = known
+        self.most = len(known) + MAX_OTHERS
         self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= len(self.known) + MAX_OTHERS:
-            self.clear()
-            self.update(self.known)
-        self[word] = ids = np.array(self.encoding.encode_ordinary(word), "<u4").tobytes()
+        ids = array("I", self.encoding.encode_ordinary(word)).tobytes()
+        if len(self) < self.most:
+            self[word] = ids
         return ids
 
 

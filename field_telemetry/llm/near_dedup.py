@@ -22,7 +22,7 @@ BANDS, BAND_ROWS = 20, 4
 REGISTERS = BANDS * BAND_ROWS
 # Texts that are compared with each other in one task.
 BLOCK_TEXTS = 256
-# Words a task remembers the hashes of; when full, it starts afresh.
+# Words that a task remembers the hashes of at most.
 MAX_WORDS = 300_000
 
 _MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5,
@@ -38,9 +38,9 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 class WordHashes(dict):
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        self[word] = code = xxhash.xxh3_64_digest(word.encode("utf-8", "replace"))
+        code = xxhash.xxh3_64_digest(word.encode("utf-8", "replace"))
+        if len(self) < MAX_WORDS:
+            self[word] = code
         return code
 
 

@@ -4,61 +4,64 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from field_telemetry.llm.tables import staged, table
 
 END_ID = 1
-# Words a task remembers the tokens of; when full, it starts afresh.
-MAX_WORDS = 400_000
+# Words a task remembers the tokens of. Once so many are known, new ones are rare.
+MAX_WORDS = 500_000
 
 
 class WordTokens(dict):
     """Token ids, as little-endian 32-bit integers, of text between spaces.
 
-    For tokenizers that drop white space and never join words across it, so
-    that a text's tokens are those of its words one after another.
+    For tokenizers that ignore case and white space and split letters from
+    signs, so that a text's tokens are those of its words one after another,
+    and a word's are those of its letters and of a closing comma or period.
     """
 
-    def __init__(self, tokenizer_json: str) -> None:
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-
-    def add(self, words: list[str]) -> None:
-        if len(self) + len(words) > MAX_WORDS:
-            self.clear()
-        for word, code in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(code.ids, "<u4").tobytes()
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.tokenizer = tokenizer
+
+    def __missing__(self, word: str) -> bytes:
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif word.isascii() and word != (lower := word.lower()):
+            ids = self[lower]
+        elif word.isascii() and word.isalpha():  # one word as the merges see it
+            ids = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
+        else:
+            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < MAX_WORDS:
+            self[word] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            distinct = set(words)
-            new = [w for w in distinct if w not in self]
-            self.add(new if len(self) + len(new) <= MAX_WORDS else list(distinct))
-            return b"".join(map(self.__getitem__, words))
+        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
 
 
-_loaded: dict[int, WordTokens] = {}
+@cache
+def _tokenizer(definition: str) -> Tokenizer:
+    loaded = Tokenizer.from_str(definition)
+    loaded.encode_special_tokens = True
+    return loaded
 
 
 def _tokens(tokenizer_json: str):
     """Reads (doc_id, text) and gives each document's tokens with its start in the task's stream."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = zlib.crc32(tokenizer_json.encode())
-        words = _loaded.get(key) or _loaded.setdefault(key, WordTokens(tokenizer_json))
-        part, place, end = TaskContext.get().partitionId(), 0, np.array([END_ID], "<u4").tobytes()
+        words, end = WordTokens(_tokenizer(tokenizer_json)), array("I", [END_ID]).tobytes()
+        part, place = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)

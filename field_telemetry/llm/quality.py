@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from field_telemetry.llm.tables import table
 
 BUCKETS = 1 << 18
-# Words a task remembers the features of; when full, it starts afresh.
+# Words a task remembers the features of. Once so many are known, new ones are rare.
 MAX_WORDS = 300_000
 
 
@@ -26,21 +28,23 @@ REPEAT = _hash("repeat")
 
 
 class WordFeatures(dict):
-    """Hashed features of a word: itself, its first letters, its closing signs and its case."""
+    """Hashed features of a word: itself, its first letters, its closing signs and its case.
+
+    With ``used``, a flag per bucket, only features with a weight are listed.
+    """
 
     def __init__(self, used: np.ndarray | None = None) -> None:
-        self.used = used
+        self.used = (np.ones(BUCKETS, bool) if used is None else used).tobytes()
+        self.hash = lru_cache(50_000)(_hash)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MAX_WORDS:
-            self.clear()
-        plain = word.lower().strip(".,")
-        ids = np.array([_hash("word " + plain), _hash("start " + plain[:4]),
-                        _hash("signs " + ("" if word[-1:].isalnum() else word[-2:])),
-                        _hash("upper" if word.isupper() and len(word) > 1 else "other")], "<i4")
-        if self.used is not None:
-            ids = ids[self.used[ids]]
-        self[word] = code = ids.tobytes()
+        plain, last = word.lower().strip(".,"), word[-1:]
+        ids = [_hash("word " + plain), self.hash("start " + plain[:4]),
+               self.hash("signs " + ("" if last.isalnum() else word[-2:])),
+               self.hash("upper" if len(word) > 1 and word.isupper() else "other")]
+        code = array("i", [i for i in ids if self.used[i]]).tobytes()
+        if len(self) < MAX_WORDS:
+            self[word] = code
         return code
 
 

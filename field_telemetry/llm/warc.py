@@ -53,7 +53,7 @@ def write_warc(pages: DataFrame, path: str, least_revisit: int = 0, date: str =
         F.lit("Content-Type: application/http; msgtype=response\r\nContent-Length: "), F.octet_length("block"),
         F.lit(BREAK), F.col("block"))
     (joined.withColumn("block", block).select(record.alias("value")).write
-     .option("lineSep", BREAK).option("compression", "gzip").option("maxRecordsPerFile", 50_000).text(path))
+     .option("lineSep", BREAK).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").option("maxRecordsPerFile", 50_000).text(path))
 
 
 def _field(head: Column, name: str) -> Column:
