@@ -8,6 +8,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Python workers import the package from here, wherever the tests are started.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 TABLES = ["readings", "trusted_readings", "sensor_csv_lines", "forecast_docs", "forecasts"]
 
 
@@ -22,11 +26,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
                .config("spark.sql.adaptive.enabled", "true"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 
