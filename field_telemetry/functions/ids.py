@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 # A reading id: 32 hex digits, either case, plain or hyphenated 8-4-4-4-12,
 # optionally wrapped in braces.
 UUID_TEXT = (r"^\{?([0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
-             r"|[0-9A-Fa-f]{32})\}?$")
-_BRACED_OK = r"^(\{[^{}]*\}|[^{}]*)$"
+             r"|[0-9A-Fa-f]{32})\}?\z")
+_BRACED_OK = r"^(\{[^{}]*\}|[^{}]*)\z"
 
 
 def is_uuid_text(c: Column) -> Column:

@@ -36,8 +36,14 @@ def repeated_keys_allowed(spark: SparkSession):
 
 
 def parse_json(text: Column) -> Column:
-    """Variant of JSON text, NULL when the text is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of JSON text, NULL when the text is not exactly one valid JSON value.
+
+    The parser stops after the first value, so text behind it would pass. It
+    cannot stand both at the end of an array and at the end of an object.
+    """
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(text))
 
 
 def node(v: Column, path: str) -> Column:

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 # Accepted wall-clock text: YYYY-MM-DD hh:mm:ss, a space or T between date
 # and time, and an optional fraction of one to six digits.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
+
+
+def wall_clock(value) -> Column:
+    """A datetime, date or its text as a zone-free constant, whatever the session's time zone."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def parse_wall_clock(text: Column) -> Column:

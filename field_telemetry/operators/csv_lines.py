@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from field_telemetry import schemas
 from field_telemetry.functions import jsonfields as J
 from field_telemetry.functions.ids import canonical_uuid, is_uuid_text
-from field_telemetry.functions.timeparse import parse_wall_clock
+from field_telemetry.functions.timeparse import parse_wall_clock, wall_clock
 from field_telemetry.sources.layers import stage
 
 TEN = schemas.RAW_COLUMNS
@@ -25,11 +25,11 @@ REQUIRED = schemas.RAW_REQUIRED
 # quantifiers consume runs of characters without backtracking, so long
 # payloads cost linear time and no stack.
 _FIELD = r'("(?:[^"]++|"")*+"|"(?:[^",]++|""|,(?!$))*+(?=,$)|[^,]*+),'
-_CLOSED = r'^"(?:[^"]++|"")*+"$'
+_CLOSED = r'^"(?:[^"]++|"")*+"\z'
 
 # A decimal number as text: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # Largest magnitude the raw value column stores: decimal(10,2).
 VALUE_LIMIT = 10 ** 8
 
@@ -52,7 +52,7 @@ def split_fields(line: Column) -> Column:
 
 
 def _clean(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     return lines.select("file_name", "line_no", text.alias("text"))
 
 
@@ -62,22 +62,6 @@ def headers(lines: DataFrame) -> DataFrame:
     return h.select("file_name", split_fields(F.col("text")).alias("header"))
 
 
-# Header rows (one per file, a few hundred bytes each) are broadcast up to
-# this many files; beyond it the lines are joined to them by a shuffle.
-MAX_BROADCAST_HEADERS = 100_000
-
-
-def _attach_headers(data: DataFrame, header_rows: DataFrame) -> DataFrame:
-    """Join data lines to their file's header, broadcasting headers when few enough.
-
-    With broadcast headers the lines are bound where they are read and never
-    shuffled, so a file holding a large share of the lines adds no skew.
-    """
-    files = header_rows.count()
-    h = F.broadcast(header_rows) if files <= MAX_BROADCAST_HEADERS else header_rows
-    return data.join(h, "file_name")
-
-
 def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataFrame:
     """Data lines bound to their file's header names, as text, before any validation.
 
@@ -88,7 +72,9 @@ def parse_lines(lines: DataFrame, header_rows: DataFrame | None = None) -> DataF
     header_rows = header_rows if header_rows is not None else headers(lines)
     data = _clean(lines).where((F.col("line_no") > 1) & (F.length("text") > 0))
     data = data.select("file_name", "line_no", split_fields(F.col("text")).alias("_fields"))
-    j = _attach_headers(data, header_rows)
+    # Spark broadcasts the headers, one short row per file, while their size
+    # allows; beyond it, it splits the partitions of very large files.
+    j = data.join(header_rows, "file_name")
     cols = [F.get(F.col("_fields"), F.array_position(F.col("header"), c).cast("int") - 1).alias(c)
             for c in TEN]
     return j.select("file_name", "line_no", *cols, F.col("header").alias("_header"),
@@ -162,20 +148,13 @@ def header_checks(header_rows: DataFrame) -> DataFrame:
     return header_rows.select("file_name", unknown.alias("h_unknown"), missing.alias("h_missing"))
 
 
-# Batch ids are broadcast to probe the stored ids up to this many ids; a
-# larger batch is matched by a shuffle join instead.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 def stored_matches(stored_ids: DataFrame, batch_ids: DataFrame) -> DataFrame:
     """The distinct batch ids (column ``uuid``) that the stored table already holds.
 
-    The stored table is only scanned (its ``reading_id`` column) and probed
-    against the batch's ids, broadcast when their checked count is small
-    enough, so the history that grows with every load is never shuffled.
+    Only the stored table's ``reading_id`` column is read. Spark broadcasts the
+    batch's ids while their size allows, and then never shuffles the history.
     """
-    batch = batch_ids.select("uuid").distinct()
-    probe = F.broadcast(batch) if batch.count() <= MAX_BROADCAST_IDS else batch
+    probe = batch_ids.select("uuid").distinct()
     hits = stored_ids.select(F.col("reading_id").alias("uuid")).join(probe, "uuid", "left_semi")
     return hits.distinct()
 
@@ -243,7 +222,7 @@ def typed_rows(parsed: DataFrame, run_ts) -> DataFrame:
     """
     has_ingestion = F.array_contains(F.col("_header"), "ingestion_timestamp")
     ingestion = F.when(has_ingestion, parse_wall_clock(F.col("ingestion_timestamp"))).otherwise(
-        F.lit(run_ts).cast("timestamp_ntz"))
+        wall_clock(run_ts))
     return parsed.select(
         "file_name", "line_no",
         canonical_uuid(F.col("reading_id")).alias("reading_id"),

@@ -31,7 +31,9 @@ def time_grid(fields: DataFrame, start: dt.datetime = GRID_START, days: int = GR
     ticks = (24 * 60) // step_minutes
     day = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_d")
     tick = F.explode(F.sequence(F.lit(0), F.lit(ticks - 1))).alias("_t")
-    g = fields.select("*", day).select("*", tick)
+    # The days are dealt to all tasks before each grows by its ticks.
+    days_of = fields.select("*", day).repartition(fields.sparkSession.sparkContext.defaultParallelism)
+    g = days_of.select("*", tick)
     minutes = F.col("_d") * (24 * 60) + F.col("_t") * step_minutes
     return (g.withColumn("event_timestamp", F.timestamp_add("MINUTE", minutes, _start_lit(start)))
             .drop("_d", "_t"))

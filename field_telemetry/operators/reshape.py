@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from field_telemetry import schemas
 from field_telemetry.functions.ids import key_text, key_uuid
+from field_telemetry.functions.timeparse import wall_clock
 
 KEYS = schemas.TRUSTED_KEYS
 
@@ -50,7 +51,7 @@ def build_reading_envelope(long: DataFrame, run_ts) -> DataFrame:
         F.concat(F.lit("sensor_"), t).alias("source_name"),
         t.alias("measurement_type"),
         "value", "unit", "event_timestamp",
-        F.lit(run_ts).cast("timestamp_ntz").alias("ingestion_timestamp"),
+        wall_clock(run_ts).alias("ingestion_timestamp"),
         payload.alias("raw_payload"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from field_telemetry import schemas
 from field_telemetry.functions.ids import key_text, key_uuid
+from field_telemetry.functions.timeparse import wall_clock
 from field_telemetry.operators.pivot import field_conditions, overflow_condition, to_trusted_types
 from field_telemetry.operators.upsert import keyed_upsert, merge_actions
 
@@ -50,7 +51,7 @@ def new_trusted_rows(batch: DataFrame, run_ts) -> DataFrame:
         trusted_id(F.col("field_id"), F.col("event_timestamp")).alias("trusted_id"),
         *KEYS, *schemas.METRIC_COLUMNS, *schemas.STATUS_COLUMNS,
         F.lit(schemas.DEFAULT_PHASE).alias("phenological_phase"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("processing_timestamp"),
+        wall_clock(run_ts).alias("processing_timestamp"),
         "is_record_complete").select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.TRUSTED_READINGS.fields])
 

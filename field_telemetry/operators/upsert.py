@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from field_telemetry.functions.timeparse import wall_clock
+
 _NEW = "_new_"
 
 
@@ -40,7 +42,7 @@ def keyed_upsert(target: DataFrame, batch: DataFrame, keys: list[str], replaced:
     j = _join(target, batch, keys)
     in_t = F.coalesce(F.col("_in_target"), F.lit(False))
     in_b = F.coalesce(F.col("_in_batch"), F.lit(False))
-    ts = F.lit(run_ts).cast("timestamp_ntz")
+    ts = wall_clock(run_ts)
     out = []
     for f in target.schema.fields:
         c = f.name

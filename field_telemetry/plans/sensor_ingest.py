@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from field_telemetry import schemas
 from field_telemetry.operators import csv_lines as C
@@ -46,18 +47,26 @@ def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str,
         ok = ~r if ok is None else ok & ~r
     candidates = files.where(ok).select("file_name")
     order = accept_in_order(candidates, ids, f"{work_path}/order")
-    j = files.join(order, "file_name", "left")
-    across = F.coalesce(~F.col("accepted"), F.lit(False))
-    v = C.violations_column(across)
+    # Every file, rejected for other reasons or not, is held against the ids
+    # of the accepted files before it.
+    taken = (ids.join(order.where("accepted"), "file_name", "left_semi")
+             .select("uuid", F.col("file_name").alias("owner")))
+    repeats = (ids.join(taken, "uuid").where(F.col("file_name") > F.col("owner"))
+               .select("file_name", F.lit(True).alias("repeats")).distinct())
+    j = files.join(repeats, "file_name", "left")
+    v = C.violations_column(F.coalesce("repeats", F.lit(False)))
     return j.select("file_name", "data_rows", (F.size(v) == 0).alias("accepted"),
                     v.alias("violations"))
 
 
 def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(raw_path).select(SOURCE_FILE).distinct()
-    except Exception:
+    if not layers.is_stored(spark, raw_path):
         return None
+    return _stored_rows(spark, raw_path).select(SOURCE_FILE).distinct()
+
+
+def _stored_rows(spark: SparkSession, raw_path: str) -> DataFrame:
+    return layers.scan_stored(spark, raw_path, StructType([*schemas.RAW_READINGS.fields]).add(SOURCE_FILE, "string"))
 
 
 def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_path: str,
@@ -73,7 +82,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_p
     stored_ids = stored.select("reading_id")
     if done is not None:
         lines = lines.join(done.withColumnRenamed(SOURCE_FILE, "file_name"), "file_name", "left_anti")
-        stored_ids = stored_ids.unionByName(spark.read.parquet(raw_path).select("reading_id"))
+        stored_ids = stored_ids.unionByName(_stored_rows(spark, raw_path).select("reading_id"))
     # Parse once: the verdicts and the appended rows both read the staged lines.
     header_rows = layers.stage(C.headers(lines), f"{work}/headers")
     parsed = layers.stage(C.parse_lines(lines, header_rows), f"{work}/parsed")

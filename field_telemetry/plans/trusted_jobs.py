@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from field_telemetry import schemas
+from field_telemetry.functions.timeparse import wall_clock
 from field_telemetry.operators import trusted as T
 from field_telemetry.plans import DEFAULT_RUN_TS
 from field_telemetry.session import new_path
@@ -42,13 +43,14 @@ def refresh_trusted(spark: SparkSession, readings: DataFrame, target: DataFrame,
                     run_ts=DEFAULT_RUN_TS) -> TrustedRefresh:
     """Upsert the rated groups of ``readings`` into ``target`` and publish at ``out_path``.
 
-    If any pivoted metric does not fit its trusted column, nothing is
-    written and the returned table is ``target`` unchanged.
+    If any pivoted metric does not fit its trusted column, the returned table
+    is ``target`` unchanged, and the offending groups are written to
+    ``out_path`` with ``-overflows`` added to its name.
     """
     batch = layers.stage(T.trusted_batch(readings), out_path + "-batch")
     overflows = T.overflowing_groups(batch)
     if not overflows.isEmpty():
-        return TrustedRefresh(target, overflows, False)
+        return TrustedRefresh(target, layers.stage(overflows, out_path + "-overflows"), False)
     merged = T.upsert_trusted(target, batch, run_ts)
     store_trusted(merged, out_path)
     return TrustedRefresh(layers.read_layer(spark, out_path, schemas.TRUSTED_READINGS),
@@ -87,8 +89,8 @@ def refresh_trusted_dates(spark: SparkSession, readings: DataFrame, table_path:
     stored rows of those dates only, staged, and published by overwriting
     just those date partitions. Other dates are neither read nor written.
     """
-    lo = F.lit(dt.datetime.combine(start_date, dt.time())).cast("timestamp_ntz")
-    hi = F.lit(dt.datetime.combine(end_date + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    lo = wall_clock(start_date)
+    hi = wall_clock(end_date + dt.timedelta(days=1))
     in_range = readings.where((F.col("event_timestamp") >= lo) & (F.col("event_timestamp") < hi))
     staging = new_path(spark, "trusted-staging")
     batch = layers.stage(T.trusted_batch(in_range), staging + "-batch")

@@ -106,7 +106,14 @@ SENSOR_CSV_LINES = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FIELD_LOCATIONS = T.StructType([
+    T.StructField("field_id", T.StringType()),
+    T.StructField("location_name", T.StringType()),
+    T.StructField("utc_offset_minutes", T.IntegerType()),
+])
+
 TABLES = {
+    "field_locations": FIELD_LOCATIONS,
     "readings": RAW_READINGS,
     "trusted_readings": TRUSTED_READINGS,
     "forecasts": FORECASTS,

@@ -42,12 +42,23 @@ def write_layer(df: DataFrame, path: str, time_column: str, mode: str = "overwri
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Scan a layer table with its logical schema (the partition date is dropped)."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return scan_stored(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
+
+
+def scan_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Scan a layer table, empty or not, with its partition date."""
+    return spark.read.schema(StructType([*schema.fields]).add(PARTITION_COLUMN, "date")).parquet(path)
+
+
+def is_stored(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written at ``path``. Storage faults are raised, not taken for a no."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
 
 
 def read_layer_dates(spark: SparkSession, path: str, schema: StructType, start_date, end_date) -> DataFrame:
     """Scan only the partitions of an inclusive date range."""
-    df = spark.read.parquet(path)
+    df = scan_stored(spark, path, schema)
     df = df.where((F.col(PARTITION_COLUMN) >= F.lit(start_date)) & (F.col(PARTITION_COLUMN) <= F.lit(end_date)))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from field_telemetry import schemas
+from field_telemetry.sources.tables import table_path
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None,
-                 pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` as they land in ``folder``.
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of table ``name``, a file or folder in ``folder``, as they land.
 
-    ``pattern`` selects the table's files among others in the folder
-    (default ``<name>.parquet``); each landed file arrives whole in one
-    micro-batch.
+    Each landed file arrives whole in one micro-batch.
     """
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", pattern or f"{name}.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(table_path(folder, name))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from field_telemetry import schemas
+from field_telemetry.functions.timeparse import wall_clock
 
 
 def table_path(folder: str, name: str) -> str:
@@ -34,9 +35,9 @@ def scan_layer(df: DataFrame, time_column: str | None = None, start=None, end=No
 
     if time_column is not None:
         if start is not None:
-            _and(F.col(time_column) >= F.lit(start).cast("timestamp_ntz"))
+            _and(F.col(time_column) >= wall_clock(start))
         if end is not None:
-            _and(F.col(time_column) < F.lit(end).cast("timestamp_ntz"))
+            _and(F.col(time_column) < wall_clock(end))
     for name, value in equals.items():
         _and(F.col(name) == F.lit(value))
     return df if cond is None else df.where(cond)

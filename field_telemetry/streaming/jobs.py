@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from field_telemetry import schemas
+from field_telemetry.functions.timeparse import wall_clock
 from field_telemetry.operators import forecast as FC
 from field_telemetry.operators import trusted as T
 from field_telemetry.operators.upsert import keyed_upsert
@@ -43,16 +45,19 @@ def ingest_readings_stream(spark: SparkSession, lines: DataFrame, stored: DataFr
     return _run(lines, apply, checkpoint, once)
 
 
-def stream_ingest_readings(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Stream the landed lines into a raw table; the rows appended once all have arrived."""
-    raw_path = new_path(spark, "raw")
+def stream_ingest_readings(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                           raw_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the landed lines into a raw table; the rows appended once all have arrived.
+
+    Given the same ``raw_path`` and ``checkpoint`` again, it goes on where it stopped.
+    """
+    raw_path = raw_path or new_path(spark, "raw")
     ingest_readings_stream(spark, stream_table(spark, tables_dir, "sensor_csv_lines"),
                            read_table(spark, tables_dir, "readings"), raw_path,
-                           new_path(spark, "checkpoint"), run_ts)
-    try:
-        return layers.read_layer(spark, raw_path, schemas.RAW_READINGS)
-    except Exception:
+                           checkpoint or new_path(spark, "checkpoint"), run_ts)
+    if not layers.is_stored(spark, raw_path):
         return spark.createDataFrame([], schemas.RAW_READINGS)
+    return layers.read_layer(spark, raw_path, schemas.RAW_READINGS)
 
 
 # -- forecast responses -------------------------------------------------------
@@ -79,7 +84,7 @@ def merge_latest_fetch(current: DataFrame, batch: DataFrame, run_ts) -> DataFram
     merged = merged.join(touched, keys, "left")
     return merged.withColumn(
         "ingestion_timestamp",
-        F.when(F.col("_touched"), F.lit(run_ts).cast("timestamp_ntz"))
+        F.when(F.col("_touched"), wall_clock(run_ts))
         .otherwise(F.col("ingestion_timestamp"))).drop("_touched")
 
 
@@ -98,7 +103,7 @@ def ingest_forecasts_stream(spark: SparkSession, docs: DataFrame, table_path: st
         items = layers.stage(FC.latest_per_key(FC.forecast_items(judged)), f"{work}/items")
         if items.isEmpty():
             return
-        table = spark.read.parquet(table_path)
+        table = layers.scan_stored(spark, table_path, StructType([*schemas.FORECASTS.fields]).add(FETCHED, "long"))
         dates = items.select(F.to_date("forecast_timestamp").alias(layers.PARTITION_COLUMN)).distinct()
         current = table.join(dates, layers.PARTITION_COLUMN, "left_semi").drop(layers.PARTITION_COLUMN)
         merged = layers.stage(merge_latest_fetch(current, items, run_ts), f"{work}/merged")
@@ -107,13 +112,18 @@ def ingest_forecasts_stream(spark: SparkSession, docs: DataFrame, table_path: st
     return _run(docs, apply, checkpoint, once)
 
 
-def stream_ingest_forecasts(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Stream landed responses into a copy of the forecast table; the table afterwards."""
-    table_path = new_path(spark, "forecasts")
-    start = read_table(spark, tables_dir, "forecasts").withColumn(FETCHED, F.lit(None).cast("long"))
-    layers.write_layer(start, table_path, "forecast_timestamp", dynamic=False)
+def stream_ingest_forecasts(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                            table_path: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream landed responses into a copy of the forecast table; the table afterwards.
+
+    Given the same ``table_path`` and ``checkpoint`` again, it goes on where it stopped.
+    """
+    table_path = table_path or new_path(spark, "forecasts")
+    if not layers.is_stored(spark, table_path):
+        start = read_table(spark, tables_dir, "forecasts").withColumn(FETCHED, F.lit(None).cast("long"))
+        layers.write_layer(start, table_path, "forecast_timestamp", dynamic=False)
     ingest_forecasts_stream(spark, stream_table(spark, tables_dir, "forecast_docs"), table_path,
-                            new_path(spark, "checkpoint"), run_ts)
+                            checkpoint or new_path(spark, "checkpoint"), run_ts)
     return layers.read_layer(spark, table_path, schemas.FORECASTS)
 
 
@@ -127,7 +137,9 @@ def raw_to_trusted_stream(spark: SparkSession, readings: DataFrame, raw_path: st
     its batch id (a replay overwrites the same folder, so nothing is
     counted twice). Every group it touches is then recomputed from all of
     that group's readings received so far and upserted into the dates of
-    the trusted table it belongs to.
+    the trusted table it belongs to. A batch with a metric that the table
+    cannot hold leaves it unchanged; the offending groups are then written
+    to the table's ``_overflows`` folder.
     """
     keys = schemas.TRUSTED_KEYS
 
@@ -138,9 +150,12 @@ def raw_to_trusted_stream(spark: SparkSession, readings: DataFrame, raw_path: st
         received = spark.read.schema(schemas.RAW_READINGS).parquet(raw_path)
         groups = received.join(touched, keys, "left_semi")
         rated = layers.stage(T.trusted_batch(groups), f"{work}/rated")
-        T.check_overflow(rated)
+        overflows = T.overflowing_groups(rated)
+        if not overflows.isEmpty():
+            overflows.write.mode("overwrite").parquet(f"{trusted_path}/_overflows/batch={batch_id}")
+            return
         dates = rated.select(F.to_date("event_timestamp").alias(layers.PARTITION_COLUMN)).distinct()
-        current = (spark.read.parquet(trusted_path).join(dates, layers.PARTITION_COLUMN, "left_semi")
+        current = (layers.scan_stored(spark, trusted_path, schemas.TRUSTED_READINGS).join(dates, layers.PARTITION_COLUMN, "left_semi")
                    .select(*schemas.TRUSTED_COLUMNS))
         merged = layers.stage(T.upsert_trusted(current, rated, run_ts), f"{work}/merged")
         layers.write_layer(merged, trusted_path, "event_timestamp", mode="overwrite", dynamic=True)
@@ -148,13 +163,19 @@ def raw_to_trusted_stream(spark: SparkSession, readings: DataFrame, raw_path: st
     return _run(readings, apply, checkpoint, once)
 
 
-def stream_raw_to_trusted(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Stream the raw readings into a copy of the trusted table; the table afterwards."""
-    trusted_path = new_path(spark, "trusted")
-    store_trusted(read_table(spark, tables_dir, "trusted_readings"), trusted_path)
+def stream_raw_to_trusted(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS,
+                          trusted_path: str | None = None, received_path: str | None = None,
+                          checkpoint: str | None = None) -> DataFrame:
+    """Stream the raw readings into a copy of the trusted table; the table afterwards.
+
+    Given the same three paths again, it goes on where it stopped.
+    """
+    trusted_path = trusted_path or new_path(spark, "trusted")
+    if not layers.is_stored(spark, trusted_path):
+        store_trusted(read_table(spark, tables_dir, "trusted_readings"), trusted_path)
     raw_to_trusted_stream(spark, stream_table(spark, tables_dir, "readings"),
-                          new_path(spark, "received"), trusted_path, new_path(spark, "checkpoint"),
-                          run_ts)
+                          received_path or new_path(spark, "received"), trusted_path,
+                          checkpoint or new_path(spark, "checkpoint"), run_ts)
     return layers.read_layer(spark, trusted_path, schemas.TRUSTED_READINGS)
 
 
