@@ -16,4 +16,6 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     reader = spark.readStream.schema(schemas.TABLES[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(folder, name))
+    # As a pattern, the path may name a single file as well as a folder.
+    path = table_path(folder, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
