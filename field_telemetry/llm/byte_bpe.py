@@ -10,9 +10,11 @@ import zlib
 from array import array
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ SLOTS = 1 << 16
 # How many of the most frequent words are merged once for all documents.
 MAX_WORDS = 200_000
 # Other words that a task remembers at most.
-MAX_OTHERS = 200_000
+MAX_OTHERS = 60_000
 
 
 def read_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -> dict[bytes, int]:
@@ -114,7 +116,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             counts.update(CUT.split(text.as_py() or ""))
-            if len(counts) > 2 * MAX_OTHERS:
+            if len(counts) > MAX_WORDS:
                 yield flush()
     yield flush()
 
@@ -132,15 +134,19 @@ def frequent_words(documents: DataFrame, max_words: int = MAX_WORDS) -> DataFram
     return counts.filter(F.col("n") >= least).select("word")
 
 
+@cache
+def _library(ranks: tuple[tuple[bytes, int], ...]) -> tiktoken.Encoding:
+    """The library's encoder, made once in each worker."""
+    return tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=dict(ranks), special_tokens={})
+
+
 class WordIds(dict):
     """Ids of words as little-endian 32-bit integers; words not known ahead are merged when met."""
 
-    def __init__(self, known: dict[str, bytes], ranks: dict[bytes, int]) -> None:
-        import tiktoken
-
+    def __init__(self, known: dict[str, bytes], encoding: tiktoken.Encoding) -> None:
         super().__init__(known)
         self.most = len(known) + MAX_OTHERS
-        self.encoding = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = encoding
 
     def __missing__(self, word: str) -> bytes:
         ids = array("I", self.encoding.encode_ordinary(word)).tobytes()
@@ -149,9 +155,9 @@ class WordIds(dict):
         return ids
 
 
-def _encode(known: dict[str, bytes], ranks: dict[bytes, int]):
+def _encode(known: dict[str, bytes], ranks: tuple[tuple[bytes, int], ...]):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(known, ranks)
+        words = WordIds(known, _library(ranks))
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 some = batch.slice(at, 500)
@@ -175,7 +181,7 @@ def encode_texts(documents: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     flat, ends = np.asarray(ids.flatten()).astype("<u4"), np.cumsum([0, *map(len, ids)]) if len(ids) else np.zeros(1, int)
     words = {w: flat[a:b].tobytes() for w, a, b in zip(known["word"].to_pylist(), ends, ends[1:])}
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.select("doc_id", "text").mapInArrow(_encode(words, ranks), f"doc_id {id_type}, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(_encode(words, tuple(ranks.items())), f"doc_id {id_type}, ids binary")
 
 
 def _decode(ranks: dict[bytes, int]):
