@@ -62,10 +62,11 @@ def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str,
 def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame | None:
     if not layers.is_stored(spark, raw_path):
         return None
-    return _stored_rows(spark, raw_path).select(SOURCE_FILE).distinct()
+    return loaded_rows(spark, raw_path).select(SOURCE_FILE).distinct()
 
 
-def _stored_rows(spark: SparkSession, raw_path: str) -> DataFrame:
+def loaded_rows(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The rows of the raw table at ``raw_path`` with the file that each came from."""
     return layers.scan_stored(spark, raw_path, StructType([*schemas.RAW_READINGS.fields]).add(SOURCE_FILE, "string"))
 
 
@@ -82,7 +83,7 @@ def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_p
     stored_ids = stored.select("reading_id")
     if done is not None:
         lines = lines.join(done.withColumnRenamed(SOURCE_FILE, "file_name"), "file_name", "left_anti")
-        stored_ids = stored_ids.unionByName(_stored_rows(spark, raw_path).select("reading_id"))
+        stored_ids = stored_ids.unionByName(loaded_rows(spark, raw_path).select("reading_id"))
     # Parse once: the verdicts and the appended rows both read the staged lines.
     header_rows = layers.stage(C.headers(lines), f"{work}/headers")
     parsed = layers.stage(C.parse_lines(lines, header_rows), f"{work}/parsed")
