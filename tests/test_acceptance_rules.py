@@ -56,6 +56,8 @@ BODIES = [
     ('{"list": [%s]}' % ITEM % (1750000000, "1e25", 1), ["overflow"]),
     ('{"list": [%s]}' % ITEM % (1750000000, 20, "1e30"), ["overflow"]),
     ('{"list": [%s]}' % ITEM % ("1e30", 20, 1), ["bad_item"]),
+    *[('{"list": [{"dt": 1750000000, "main": {"temp": 1, "humidity": 1}, "weather": [{"main": "x"}], "rain": %s}]}' % rain, reasons)
+      for rain, reasons in [("3", ["bad_item"]), ("null", ["bad_item"]), ('[{"3h": 1}]', ["bad_item"]), ("{}", [])]],
     ('{"list": {}}', ["bad_list"]),
     ('{"list": [%s, %s]}' % (ITEM % (1750000000, 20, 1), ITEM % (1750000000, 21, 1)), ["repeated_time"]),
 ]
