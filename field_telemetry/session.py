@@ -1,4 +1,4 @@
-"""Session settings the jobs rely on and the shared folder they stage into."""
+"""The shared folder that jobs stage into."""
 
 from __future__ import annotations
 
@@ -6,18 +6,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings that suit these jobs at any scale: adaptive execution re-plans
-# shuffles at run time (coalescing small partitions, splitting skewed join
-# partitions) and dynamic partition overwrite lets a refresh replace only
-# the dates it touched.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-}
-
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -40,13 +28,3 @@ def work_dir(spark: SparkSession) -> str:
 def new_path(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder below the shared work folder."""
     return f"{work_dir(spark)}/field_telemetry/{name}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``SparkContext.checkpoint`` at the shared work folder."""
-    try:
-        current = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        return
-    if not current:
-        spark.sparkContext.setCheckpointDir(work_dir(spark) + "/rdd-checkpoints")
