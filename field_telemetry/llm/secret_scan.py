@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,17 +39,78 @@ import export function return default value example changeme placeholder your_to
 """
 
 
-def novelty(candidate: str, around: str) -> float:
-    """The compressed bytes that ``candidate`` adds to what stands around it, per byte of its own.
+# Words, names and paths in several languages; the pairs of characters in them tell readable strings from random ones.
+READABLE = """
+authentication authorization administrator configuration implementation environment_variable application_properties
+internationalization responsibilities characteristics telecommunications representative infrastructure documentation
+notwithstanding straightforward acknowledgement understanding development government international organization
+transformation recommendations approximately unfortunately simultaneously communication significantly particularly
+the quick brown fox jumps over a lazy dog while some people would have known which things they should bring home again
+account number before public between through another company because system during without against program question
+getUserName setDefaultValue onClickListener createConnectionFactory NullPointerException HttpServletRequest toString
+src/main/java/org/apache/commons/lang index.html static/images/background-image.png node_modules/package.json
+my_project/settings/local.py test_helper check_password_hash max_retry_count kubernetes-dashboard docker-compose.yaml
+north-south twenty-first-century state-of-the-art self-explanatory user-friendly high-quality follow-up week-by-week
+Geschwindigkeitsbegrenzung Bundesverfassungsgericht Zusammenarbeit Wissenschaftler Verantwortung Versicherungsgesellschaft
+Krankenhaus Rechtsanwalt Arbeitsplatz Entwicklungsumgebung Aufmerksamkeit Landwirtschaft Schwierigkeiten zwischen durch
+nicht werden haben sich auch eine einen wurde nach sind noch wie einem jedoch Jahrhundert Grundschule Wohnung
+gouvernement developpement professionnellement aujourd quelques toujours environnement particulierement etablissement
+les des une dans pour que qui avec sont nous vous leur mais plus tout comme entre heureusement beaucoup chaque
+responsabilidad administracion desarrollo universidad conocimiento aproximadamente inmediatamente trabajadores
+los las del una por con para como pero sus este cuando muy sobre tambien hasta hay donde quien desde todos durante
+ontwikkeling verantwoordelijkheid samenwerking gemeenschappelijk informazione comunicazione organizzazione naturalmente
+"""
 
-    Near 1 for random strings, low for text that repeats its surroundings or
-    is put together from common identifiers.
-    """
+# From 64 characters on, zstandard also codes a small alphabet in fewer bits, which makes long random strings look known.
+PIECE = 63
+
+
+def _folded(text: str) -> str:
+    """Lower-case letters and digits, with ``^`` before a capital inside a word and one space for other characters."""
+    return re.sub(r"[^a-z0-9^]+", " ", re.sub(r"(?<=[a-z])(?=[A-Z])", "^", text).lower())
+
+
+def _pair_bits() -> dict[tuple[str, str], float]:
+    """How many bits each character costs behind the one before it, in readable strings."""
+    known, letters = _folded(READABLE + IDENTIFIERS.decode()), " ^abcdefghijklmnopqrstuvwxyz0123456789"
+    pairs, firsts = Counter(zip(known, known[1:])), Counter(known[:-1])
+    return {(a, b): -math.log2((pairs[a, b] + 0.3) / (firsts[a] + 0.3 * len(letters))) for a in letters for b in letters}
+
+
+PAIR_BITS = _pair_bits()
+
+
+def is_readable(text: str, most_bits: float = 4.6) -> bool:
+    """Whether ASCII text is made of word-like parts: these cost about 4 bits a character, random strings about 6."""
+    folded = _folded(text)
+    return sum(map(PAIR_BITS.__getitem__, zip(folded, folded[1:]))) < most_bits * max(1, len(folded) - 1)
+
+
+def _added_bytes(text: str, around: str) -> int:
+    """How many compressed bytes ASCII text adds to common identifiers and what stands around it."""
     known = zstandard.ZstdCompressionDict(IDENTIFIERS + around.encode("utf-8", "replace"),
                                           dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     packer = zstandard.ZstdCompressor(level=3, dict_data=known, write_content_size=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(packer.compress(data)) - len(packer.compress(b""))) / len(data)
+    return len(packer.compress(text.encode())) - len(packer.compress(b""))
+
+
+def novelty(candidate: str, before: str, after: str) -> float:
+    """The compressed bytes that ``candidate`` adds to what stands around it, per byte of its own.
+
+    Near 1 for random strings of any length and alphabet, low for text that
+    repeats itself or its surroundings or is put together from common
+    identifiers. Long strings are also measured in pieces, of which readable
+    ones add nothing; the larger result counts.
+    """
+    whole = _added_bytes(candidate, before + after)
+    if len(candidate) > PIECE:
+        size, pieces = math.ceil(len(candidate) / math.ceil(len(candidate) / PIECE)), 0
+        for at in range(0, len(candidate), size):
+            piece = candidate[at:at + size]
+            if not is_readable(piece):
+                pieces += _added_bytes(piece, (before + candidate[max(0, at - AROUND):at])[-AROUND:] + after)
+        whole = max(whole, pieces)
+    return whole / len(candidate)
 
 
 def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int, int]]:
@@ -55,7 +118,7 @@ def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int,
 
     Matches of one kind never overlap. ``novel`` strings, those with a
     novelty of ``least_novelty`` within 80 characters behind a sensitive
-    word, are reported where no other kind matches.
+    word, are reported where no assignment is and no other match covers them.
     """
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
@@ -66,10 +129,11 @@ def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int,
             if m.start() > word.end() + REACH:
                 break
             behind = m.end()
-            if any(start < m.end() and m.start() < end for start, _, end in taken):
+            if any(start < m.end() and m.start() < end and (KINDS[kind] == "assign" or start <= m.start() and m.end() <= end)
+                   for start, kind, end in taken):
                 continue
-            around = text[max(0, m.start() - AROUND):m.start()] + text[m.end():m.end() + AROUND]
-            if novelty(m[0], around) >= least_novelty:
+            before, after = text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND]
+            if novelty(m[0], before, after) >= least_novelty:
                 found.append((m.start(), 3, m.end()))
     return sorted(found)
 
