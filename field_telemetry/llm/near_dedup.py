@@ -1,4 +1,4 @@
-"""Near duplicates by weighted MinHash of word shingles."""
+"""Near duplicates by weighted and plain MinHash of word shingles."""
 
 from __future__ import annotations
 
@@ -84,25 +84,33 @@ def prob_min_hash(elements: np.ndarray, weights: np.ndarray, registers: int = RE
     return winner
 
 
+def band_keys(elements: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Keys of the bands of a text's weighted signature and of its plain one, in which every run weighs 1.
+
+    Plain signatures find similar sets however often each text repeats its
+    runs. Both are the same for a text that repeats none.
+    """
+    if not len(elements):
+        return np.zeros(0, "i8")
+    weights = [np.ones(len(elements))] + [1 + np.log(counts)] * bool((counts > 1).any())
+    rows = np.stack([prob_min_hash(elements, w).reshape(BANDS, BAND_ROWS) for w in weights])
+    return np.unique(_mix((rows * _MULTIPLIERS[:BAND_ROWS]).sum(2) + np.arange(BANDS, dtype="u8"))).view("i8")
+
+
 def _folded(texts: pa.Array) -> list[list[str]]:
     return [t.split() for t in pc.ascii_lower(pc.fill_null(texts, "")).to_pylist()]
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The identity of each document's words and its band keys."""
-    hashes, band = WordHashes(), np.arange(BANDS, dtype="u8")
+    hashes = WordHashes()
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             some = batch.slice(at, 500)
             nodes, bands = [], []
             for words in _folded(some.column(1)):
                 nodes.append(xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "replace")))
-                found, counts = shingles(words, hashes)
-                if len(found):
-                    rows = prob_min_hash(found, 1 + np.log(counts)).reshape(BANDS, BAND_ROWS)
-                    bands.append(_mix((rows * _MULTIPLIERS[:BAND_ROWS]).sum(1) + band).view("i8"))
-                else:
-                    bands.append(np.zeros(0, "i8"))
+                bands.append(band_keys(*shingles(words, hashes)))
             ends = np.cumsum([0, *map(len, bands)]).astype("i4")
             yield pa.RecordBatch.from_arrays(
                 [some.column(0), some.column(2), pa.array(nodes, pa.binary()),
@@ -228,9 +236,9 @@ def near_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
     ones, null included. Returns ``doc_id``, ``class_id`` (the largest
     ``doc_id`` of the class, which stays), ``class_size``, ``kept`` and ``row_key``.
 
-    Texts with the same words count once. Weighted MinHash signatures (a run
-    weighs 1 + ln of its count) are cut into bands, and texts that share a band
-    are candidates. Instead of all pairs of a band, each text is compared with
+    Texts with the same words count once. MinHash signatures, a weighted one (a
+    run weighs 1 + ln of its count) and a plain one, are cut into bands, and
+    texts that share a band are candidates. Instead of all pairs of a band, each text is compared with
     the band's hub, the text with most company in all bands, and further only
     if it is not similar to the hub, so a class that holds most
     documents costs a few comparisons for each. No candidates are left out.
