@@ -25,7 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that make the strings close behind them suspicious, and what such strings look like.
 CONTEXT = re.compile(r"passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|client.?id|authorization",
                      re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_.=-]*[0-9])(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}")
+CANDIDATE = re.compile(r"(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}")
+DIGIT = re.compile(r"[0-9]")
 REACH, AROUND = 80, 400
 
 # Names and words that code near secrets is made of; strings built from them are no secrets.
@@ -99,9 +100,12 @@ def novelty(candidate: str, before: str, after: str) -> float:
 
     Near 1 for random strings of any length and alphabet, low for text that
     repeats itself or its surroundings or is put together from common
-    identifiers. Long strings are also measured in pieces, of which readable
-    ones add nothing; the larger result counts.
+    identifiers. Readable strings without digits, such as long words, have
+    none. Long strings are also measured in pieces, of which readable ones
+    add nothing; the larger result counts.
     """
+    if not DIGIT.search(candidate) and is_readable(candidate):
+        return 0.0
     whole = _added_bytes(candidate, before + after)
     if len(candidate) > PIECE:
         size, pieces = math.ceil(len(candidate) / math.ceil(len(candidate) / PIECE)), 0
