@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from field_telemetry.llm.tables import staged, table
+from field_telemetry.llm.tables import join_groups, staged, table
 
 # A: too few words, B: words repeat too much, C: too many capitals, D: holds a symbol, E: copy of an earlier text.
 FILTERS = "ABCDE"
@@ -82,7 +82,7 @@ def failed_filters(documents: DataFrame, group: str = "source") -> DataFrame:
     firsts = (judged.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
               .filter("rows > 1").drop("rows"))
     copy = F.when(F.col("first_id") < F.col("doc_id"), 16).otherwise(0)
-    return judged.join(firsts, "digest", "left").select("doc_id", "part", (F.col("fails") + copy).alias("fails"))
+    return join_groups(judged, firsts, ["digest"]).select("doc_id", "part", (F.col("fails") + copy).alias("fails"))
 
 
 def _steps() -> list[tuple]:

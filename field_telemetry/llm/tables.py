@@ -76,6 +76,17 @@ def rank_by_cells(rows: DataFrame, group: Column, cell: Column, order: list[Colu
             .drop("_group", "_cell", "_before", "_inside"))
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], parts: int = 32) -> DataFrame:
+    """``rows`` left-joined with ``groups``, which has one small row for each group.
+
+    A group's rows are dealt over ``parts`` tasks, each of which gets a copy of
+    the group's row, so one that holds most rows is no single task's burden.
+    """
+    part = F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(parts)).cast("int")
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("_part", part).join(copies, [*keys, "_part"], "left").drop("_part")
+
+
 def row_key() -> Column:
     """Tells rows of a documents table apart by ``doc_id`` and text, nulls included."""
     return F.xxhash64("doc_id", "text").alias("row_key")
