@@ -38,12 +38,13 @@ def repeated_keys_allowed(spark: SparkSession):
 def parse_json(text: Column) -> Column:
     """Variant of JSON text, NULL when the text is not exactly one valid JSON value.
 
-    The parser stops after the first value, so text behind it would pass. It
-    cannot stand both at the end of an array and at the end of an object.
+    The parser stops after the first value, so text behind it would pass. So
+    it is given an array of the text and the text's own digest: only if the
+    text is one value does the digest come second.
     """
-    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
-    return F.when(alone, F.try_parse_json(text))
+    digest = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == digest, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def node(v: Column, path: str) -> Column:

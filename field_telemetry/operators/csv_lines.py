@@ -144,7 +144,8 @@ def header_checks(header_rows: DataFrame) -> DataFrame:
     h = F.col("header")
     unknown = (F.size(F.array_distinct(h)) != F.size(h)) | F.exists(
         h, lambda x: x.isNull() | ~F.array_contains(ten, x))
-    missing = F.exists(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(h, c))
+    # A header with a missing name gives NULL instead of false where a name is not found.
+    missing = F.exists(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.coalesce(F.array_contains(h, c), F.lit(False)))
     return header_rows.select("file_name", unknown.alias("h_unknown"), missing.alias("h_missing"))
 
 

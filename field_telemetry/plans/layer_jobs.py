@@ -6,7 +6,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from field_telemetry import schemas
 from field_telemetry.operators import kpis, quarantine
 from field_telemetry.plans import DEFAULT_RUN_TS
 from field_telemetry.plans.sensor_ingest import ingest_files, loaded_rows
@@ -49,7 +48,7 @@ def landing_to_refined(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_
     out_path = out_path or new_path(spark, "refined")
     stored = read_table(spark, tables_dir, "readings")
     ingest_files(spark, read_table(spark, tables_dir, "sensor_csv_lines"), stored, f"{out_path}/raw", run_ts)
-    raw = stored.unionByName(loaded_rows(spark, f"{out_path}/raw").select(*schemas.RAW_COLUMNS))
+    raw = stored.unionByName(loaded_rows(spark, f"{out_path}/raw"))
     plausible, faulty = quarantine.split_readings(raw)
     stage(faulty, f"{out_path}/quarantine")
     trusted = refresh_trusted(spark, plausible, read_table(spark, tables_dir, "trusted_readings"), f"{out_path}/trusted",

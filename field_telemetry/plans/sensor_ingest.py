@@ -1,10 +1,10 @@
 """Sensor CSV ingest: landed lines to the raw readings table, all or nothing per file.
 
-Files are judged in ascending name order against the raw table's
-contract. The accepted rows carry the name of their file into the raw
-table, in the same write, so the table itself records which files are
-loaded: a rerun or a restart after a stop skips them and never loads a
-file twice.
+Files are judged in ascending name order against the raw table's contract.
+A run's accepted rows and all its verdicts become visible in one step, or
+not at all if the run is stopped. Files with a verdict are not judged
+again, so a rerun or a restart never loads a file twice; a corrected file
+is landed under a new name.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from field_telemetry import schemas
 from field_telemetry.operators import csv_lines as C
@@ -23,17 +22,19 @@ from field_telemetry.plans import DEFAULT_RUN_TS
 from field_telemetry.plans.trusted_jobs import refresh_trusted
 from field_telemetry.session import new_path
 from field_telemetry.sources import layers
+from field_telemetry.sources.loads import LoadTable
 from field_telemetry.sources.tables import read_table
 
-SOURCE_FILE = "source_file"
+VERDICTS = "file_name string, data_rows long, accepted boolean, violations array<string>"
 
 
 @dataclass
 class SensorIngest:
-    """Outcome of one ingest run."""
+    """Outcome of one ingest run: the rows it appended, its files' verdicts and their counts."""
 
     appended: DataFrame
     verdicts: DataFrame
+    counts: dict[str, int]
 
 
 def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str,
@@ -59,15 +60,16 @@ def file_verdicts(lines: DataFrame, stored_ids: DataFrame, work_path: str,
                     v.alias("violations"))
 
 
-def loaded_files(spark: SparkSession, raw_path: str) -> DataFrame | None:
-    if not layers.is_stored(spark, raw_path):
-        return None
-    return loaded_rows(spark, raw_path).select(SOURCE_FILE).distinct()
+def loaded_rows(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The rows of the raw table at ``raw_path``, which may not exist yet."""
+    stored = layers.scan_stored(spark, LoadTable(spark, raw_path).folders("rows"), schemas.RAW_READINGS)
+    return stored.select(*schemas.RAW_COLUMNS)
 
 
-def loaded_rows(spark: SparkSession, raw_path: str) -> DataFrame:
-    """The rows of the raw table at ``raw_path`` with the file that each came from."""
-    return layers.scan_stored(spark, raw_path, StructType([*schemas.RAW_READINGS.fields]).add(SOURCE_FILE, "string"))
+def logged_verdicts(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The verdict of every file that was judged for the raw table at ``raw_path``."""
+    folders = LoadTable(spark, raw_path).folders("verdicts")
+    return spark.read.schema(VERDICTS).parquet(*folders) if folders else spark.createDataFrame([], VERDICTS)
 
 
 def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_path: str,
@@ -76,26 +78,28 @@ def ingest_files(spark: SparkSession, lines: DataFrame, stored: DataFrame, raw_p
 
     ``stored`` is the raw readings already stored elsewhere (the ids a new
     file must not repeat); rows already at ``raw_path`` count as stored too.
-    Files already loaded at ``raw_path`` are skipped.
+    Files that have a verdict at ``raw_path`` are skipped.
     """
     work = new_path(spark, "sensor-ingest")
-    done = loaded_files(spark, raw_path)
+    raw = LoadTable(spark, raw_path)
     stored_ids = stored.select("reading_id")
-    if done is not None:
-        lines = lines.join(done.withColumnRenamed(SOURCE_FILE, "file_name"), "file_name", "left_anti")
+    if raw.folders("rows"):
+        lines = lines.join(logged_verdicts(spark, raw_path).select("file_name"), "file_name", "left_anti")
         stored_ids = stored_ids.unionByName(loaded_rows(spark, raw_path).select("reading_id"))
     # Parse once: the verdicts and the appended rows both read the staged lines.
     header_rows = layers.stage(C.headers(lines), f"{work}/headers")
     parsed = layers.stage(C.parse_lines(lines, header_rows), f"{work}/parsed")
-    verdicts = layers.stage(file_verdicts(lines, stored_ids, work, parsed, header_rows),
-                            f"{work}/verdicts")
+    load = raw.new_folder()
+    verdicts, counts = layers.stage_counted(
+        file_verdicts(lines, stored_ids, work, parsed, header_rows), f"{load}/verdicts",
+        files=F.count(F.lit(1)), accepted_files=F.count_if("accepted"), rejected_files=F.count_if(~F.col("accepted")),
+        data_lines=F.sum("data_rows"))
     accepted = verdicts.where("accepted").select("file_name")
     rows = C.typed_rows(parsed.join(accepted, "file_name", "left_semi"), run_ts)
-    staged = layers.stage(rows.select(*schemas.RAW_COLUMNS, F.col("file_name").alias(SOURCE_FILE)),
-                          f"{work}/rows")
-    layers.write_layer(staged, raw_path, "event_timestamp", mode="append")
-    verdicts.write.mode("append").parquet(f"{raw_path}/_file_verdicts")
-    return SensorIngest(staged.select(*schemas.RAW_COLUMNS), verdicts)
+    counts["appended_rows"] = layers.write_layer(rows.select(*schemas.RAW_COLUMNS), f"{load}/rows", "event_timestamp")
+    if counts["files"]:
+        raw.publish(load)
+    return SensorIngest(layers.read_layer(spark, f"{load}/rows", schemas.RAW_READINGS), verdicts, counts)
 
 
 def _lines(spark, d):
@@ -148,20 +152,10 @@ def affected_dates(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS)
 
 
 def sensor_load_summary(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """Files and lines read, files accepted and rejected, rows appended."""
-    result = ingest_files(spark, _lines(spark, tables_dir), _readings(spark, tables_dir),
-                          new_path(spark, "raw"), run_ts)
-    v = result.verdicts.agg(F.count(F.lit(1)).alias("files"),
-                            F.count_if("accepted").alias("accepted_files"),
-                            F.count_if(~F.col("accepted")).alias("rejected_files"),
-                            F.sum("data_rows").cast("long").alias("data_lines"))
-    a = result.appended.agg(F.count(F.lit(1)).alias("appended_rows"))
-    both = (v.select("*", F.lit(None).cast("long").alias("appended_rows"))
-            .unionByName(a.select(*[F.lit(None).cast("long").alias(c) for c in
-                                    ["files", "accepted_files", "rejected_files", "data_lines"]],
-                                  "appended_rows")))
-    return both.agg(*[F.max(c).alias(c) for c in
-                      ["files", "accepted_files", "rejected_files", "data_lines", "appended_rows"]])
+    """Files and lines read, files accepted and rejected, rows appended, all counted while they were written."""
+    counts = ingest_files(spark, _lines(spark, tables_dir), _readings(spark, tables_dir), new_path(spark, "raw"), run_ts).counts
+    names = ["files", "accepted_files", "rejected_files", "data_lines", "appended_rows"]
+    return spark.createDataFrame([tuple(counts[n] or 0 for n in names)], ", ".join(f"{n} long" for n in names))
 
 
 def trusted_overflow_check(spark: SparkSession, tables_dir: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:

@@ -10,7 +10,7 @@ rows are staged in a fresh folder first and published from there.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,23 +21,31 @@ def with_partition(df: DataFrame, time_column: str) -> DataFrame:
     return df.withColumn(PARTITION_COLUMN, F.to_date(F.col(time_column)))
 
 
+# What rows of a date are looked up by, besides their time: files are sorted by it.
+LOOKUPS = ["measurement_type", "soil_moisture_status", "field_id", "location_name"]
+
+
 def write_layer(df: DataFrame, path: str, time_column: str, mode: str = "overwrite",
-                dynamic: bool = True) -> None:
-    """Write rows into a date-partitioned table.
+                dynamic: bool = True) -> int:
+    """Write rows into a date-partitioned table; gives their number.
 
     With ``dynamic`` overwrite only the dates present in ``df`` are
     replaced; ``dynamic=False`` replaces the whole table. Rows are range
-    partitioned on (date, time), so a busy date is split over several tasks
-    and files, and each file covers one contiguous stretch of time whose
-    Parquet statistics let time-range scans skip row groups.
+    partitioned on the date, the columns of LOOKUPS that they have, and the
+    time, so a busy date is split over several tasks and files. Scans for a
+    stretch of time read its dates only, and the sorted files' statistics let
+    lookups by type, status, field or place skip most of their row groups.
     """
-    out = with_partition(df, time_column)
-    (out.repartitionByRange(PARTITION_COLUMN, time_column)
-     .sortWithinPartitions(PARTITION_COLUMN, time_column)
+    order = [PARTITION_COLUMN, *[c for c in LOOKUPS if c in df.columns], time_column]
+    written = Observation()
+    (with_partition(df, time_column).repartitionByRange(*order)
+     .sortWithinPartitions(*order)
+     .observe(written, F.count(F.lit(1)).alias("rows"))
      .write.mode(mode)
      .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
      .partitionBy(PARTITION_COLUMN)
      .parquet(path))
+    return written.get["rows"]
 
 
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -45,9 +53,11 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return scan_stored(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
 
 
-def scan_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan a layer table, empty or not, with its partition date."""
-    return spark.read.schema(StructType([*schema.fields]).add(PARTITION_COLUMN, "date")).parquet(path)
+def scan_stored(spark: SparkSession, path: str | list[str], schema: StructType) -> DataFrame:
+    """Scan a layer table, empty or not, in one or several folders, with its partition date."""
+    paths = [path] if isinstance(path, str) else path
+    dated = StructType([*schema.fields]).add(PARTITION_COLUMN, "date")
+    return spark.read.schema(dated).parquet(*paths) if paths else spark.createDataFrame([], dated)
 
 
 def is_stored(spark: SparkSession, path: str) -> bool:
@@ -63,6 +73,13 @@ def read_layer_dates(spark: SparkSession, path: str, schema: StructType, start_d
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def stage_counted(df: DataFrame, path: str, **figures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """As :func:`stage`, with aggregates over the rows that are taken while they are written."""
+    seen = Observation()
+    staged = stage(df.observe(seen, *[value.alias(name) for name, value in figures.items()]), path)
+    return staged, seen.get
+
+
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Persist a batch to a fresh folder and return it read back.
 
