@@ -25,7 +25,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 # Words that make the strings close behind them suspicious, and what such strings look like.
 CONTEXT = re.compile(r"passw|passphrase|secret|token|api.?key|credential|bearer|private.?key|client.?id|authorization",
                      re.ASCII | re.IGNORECASE)
-CANDIDATE = re.compile(r"(?=[0-9+/_.=-]*[A-Za-z])[A-Za-z0-9+/_.=-]{16,}")
+RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
+NO_LETTERS = "0123456789+/_.=-"
 DIGIT = re.compile(r"[0-9]")
 REACH, AROUND = 80, 400
 
@@ -117,6 +118,44 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return whole / len(candidate)
 
 
+def suspicious_strings(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of strings of 16 or more characters, a letter among them, close behind a sensitive word.
+
+    A word inside such a string makes only the rest behind it suspicious.
+    Runs and words are each found once and then walked side by side, so the
+    time grows with the text's length, whatever it is made of.
+    """
+    words = CONTEXT.finditer(text)
+    word = next(words, None)
+    if word is None:
+        return
+    for run in RUN.finditer(text):
+        last_letter = run.start() + len(run[0].rstrip(NO_LETTERS))
+        # Only the first word whose reach is not over matters: what stands behind it is taken to the run's end.
+        while word and max(run.start(), word.end()) > word.end() + REACH:
+            word = next(words, None)
+        if word is None:
+            return
+        start = max(run.start(), word.end())
+        if run.end() - start >= 16 and start < last_letter:
+            yield start, run.end()
+
+
+class Spans:
+    """Matches of one kind, in order, asked about from left to right."""
+
+    def __init__(self, found: list[tuple[int, int]]) -> None:
+        self.found, self.at = found, 0
+
+    def meet(self, start: int, end: int, whole: bool) -> bool:
+        """Whether a match overlaps the string, or covers all of it if ``whole``."""
+        while self.at < len(self.found) and self.found[self.at][1] <= start:
+            self.at += 1
+        if self.at == len(self.found) or self.found[self.at][0] >= end:
+            return False
+        return not whole or (self.found[self.at][0] <= start and end <= self.found[self.at][1])
+
+
 def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int, int]]:
     """The secrets in a text as (start, place of the kind in KINDS, end), in that order.
 
@@ -124,21 +163,16 @@ def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int,
     novelty of ``least_novelty`` within 80 characters behind a sensitive
     word, are reported where no assignment is and no other match covers them.
     """
-    found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-    found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)] if "AKIA" in text else []
-    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    taken, behind = sorted(found), 0
-    for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, max(word.end(), behind)):
-            if m.start() > word.end() + REACH:
-                break
-            behind = m.end()
-            if any(start < m.end() and m.start() < end and (KINDS[kind] == "assign" or start <= m.start() and m.end() <= end)
-                   for start, kind, end in taken):
-                continue
-            before, after = text[max(0, m.start() - AROUND):m.start()], text[m.end():m.end() + AROUND]
-            if novelty(m[0], before, after) >= least_novelty:
-                found.append((m.start(), 3, m.end()))
+    known = [[m.span() for m in ASSIGN.finditer(text) if len(m[2]) >= 6],
+             [m.span() for m in ACCESS.finditer(text)] if "AKIA" in text else [],
+             [m.span() for m in HEX.finditer(text)]]
+    found = [(start, kind, end) for kind, spans in enumerate(known) for start, end in spans]
+    taken = [Spans(spans) for spans in known]
+    for start, end in suspicious_strings(text):
+        if any([spans.meet(start, end, kind > 0) for kind, spans in enumerate(taken)]):
+            continue
+        if novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]) >= least_novelty:
+            found.append((start, 3, end))
     return sorted(found)
 
 
