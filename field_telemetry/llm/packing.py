@@ -34,7 +34,7 @@ class WordTokens(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
+        if word[-1:] in (",", ".") and word[:-1].lower().isalpha():  # a letter's lower case may hold signs
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isascii() and word != (lower := word.lower()):
             ids = self[lower]
