@@ -122,9 +122,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(documents: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """The most frequent words of ``text``, at most ``max_words``: all that occur more often than some count."""
+    """The most frequent words of ``text``, at most ``max_words``: all that occur more often than some count.
+
+    Words with characters that Java does not know yet are left out, since it would split them otherwise than the library.
+    """
     counts = staged(documents.select("text").mapInArrow(_count_words, "word string, n long")
-                    .filter("length(word) <= 100").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+                    .filter(r"length(word) <= 100 and not word rlike '\\p{Cn}'").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     least, total = 2**62, 0
     for n, words in sorted(counts.groupBy("n").agg(F.count("*")).collect(), reverse=True):
         total += words
