@@ -76,7 +76,7 @@ def rank_by_cells(rows: DataFrame, group: Column, cell: Column, order: list[Colu
             .drop("_group", "_cell", "_before", "_inside"))
 
 
-def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], parts: int = 32) -> DataFrame:
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], parts: int = 16) -> DataFrame:
     """``rows`` left-joined with ``groups``, which has one small row for each group.
 
     A group's rows are dealt over ``parts`` tasks, each of which gets a copy of
