@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from field_telemetry.llm.tables import scratch_path, staged, table
 
-MAGIC, BREAK = "WARC/1.1\r\n", "\r\n\r\n"
+MAGIC, VERSION, BREAK = "WARC/", "1.1\r\n", "\r\n\r\n"
 PAGE = "urn:page:"
 
 
@@ -44,7 +44,7 @@ def write_warc(pages: DataFrame, path: str, least_revisit: int = 0, date: str =
                      F.when(revisit, F.lit("")).otherwise(F.col("payload").cast("string")))
     url = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     record = F.concat(
-        F.lit(MAGIC + "WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise("response"),
+        F.lit(MAGIC + VERSION + "WARC-Type: "), F.when(revisit, F.lit("revisit")).otherwise("response"),
         F.lit("\r\nWARC-Record-ID: "), uri(F.col("page_id")),
         F.lit(f"WARC-Date: {date}\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"),
@@ -63,21 +63,25 @@ def _field(head: Column, name: str) -> Column:
 def _candidates(spark: SparkSession, path: str) -> DataFrame:
     """The text behind each occurrence of the magic, its place in the file and the lengths it states.
 
-    The first row of a file is what stands before the first magic.
+    The first row of a file is what stands before the first magic. Text that
+    doesn't begin with a version number states no length.
     """
     value, name = F.col("value"), F.substring_index("value", BREAK, 1)
     return (spark.read.option("lineSep", MAGIC).text(path)
             .select("value", F.col("_metadata.file_path").alias("file"),
                     F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("line"),
                     F.octet_length(value).cast("long").alias("size"), F.octet_length(name).alias("head_size"),
-                    _field(name, "Content-Length").try_cast("long").alias("content")))
+                    F.when(value.rlike(r"\A[0-9]+\.[0-9]+\r\n"), _field(name, "Content-Length").try_cast("long")).alias("content")))
 
 
 def _with_offsets(candidates: DataFrame) -> DataFrame:
-    """Adds ``offset``, where the magic begins, and ``next``, where the following record should."""
+    """Adds ``offset``, where the magic begins, and ``next``, where the following record should.
+
+    Both are null for what stands before the first magic.
+    """
     in_file = Window.partitionBy("file").orderBy("split", "line")
     before = F.sum(F.col("size") + len(MAGIC)).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    return (candidates.withColumn("offset", before - len(MAGIC)).filter("offset is not null")
+    return (candidates.withColumn("offset", before - len(MAGIC))
             .withColumn("next", F.expr(f"offset + {len(MAGIC)} + head_size + content + {2 * len(BREAK)}")))
 
 
@@ -110,21 +114,24 @@ def record_offsets(candidates: DataFrame) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The records of the WARC files below ``path``, one row each.
 
-    Returns ``head``, the record's named fields, and ``block``, its content in
-    binary. What the chain of records from the start of the file does not
-    reach is no record, nor is one without a length.
+    Returns ``head``, the record's version and named fields, and ``block``, its
+    content in binary. Any version of the format is read. What the chain of
+    records from the start of the file does not reach is no record, nor is one
+    without a length; a file that is no archive has none.
     """
     found = _candidates(spark, path)
-    marks = staged(_with_offsets(found.drop("value")), "warc-marks")
+    placed = staged(_with_offsets(found.drop("value")), "warc-marks")
+    marks = placed.filter("offset is not null")
     records = staged(record_offsets(marks).filter("next is not null"), "warc-records")
     # Most files hold a record per magic. Only where payloads hold the magic
     # do texts have to be joined again, file by file.
     own = F.expr(f"content is null or size != head_size + content + {2 * len(BREAK)}")
     torn = staged(marks.join(records, ["file", "offset"], "left_anti").select("file")
-                  .union(marks.filter(own).select("file")).distinct(), "warc-torn")
+                  .union(marks.filter(own).select("file"))
+                  .union(placed.filter("offset is null and size > 0").select("file")).distinct(), "warc-torn")
     whole = found.filter("content is not null").join(torn, "file", "left_anti").select("value", "head_size", "content")
     if not torn.isEmpty():
-        parts = _with_offsets(found.join(torn, "file", "left_semi")).drop("next")
+        parts = _with_offsets(found.join(torn, "file", "left_semi")).filter("offset is not null").drop("next")
         starts = records.select("file", "offset", F.col("next").alias("end"))
         so_far = Window.partitionBy("file").orderBy("offset")
         owned = (parts.join(starts, ["file", "offset"], "left")
