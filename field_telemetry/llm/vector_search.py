@@ -152,10 +152,11 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivot
     asked = queries.select(F.col("vec_id").alias("query_id"), fill.alias("query")).dropna().dropDuplicates(["query_id"])
     parts = -(-asked.count() // QUERY_ROWS) or 1
     part = F.pmod(F.xxhash64("query_id"), F.lit(parts)).cast("int")
-    stored = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
     def search(chosen: DataFrame) -> DataFrame:
-        return (stored.groupBy("block", "part").cogroup(chosen.withColumn("part", part).groupBy("block", "part"))
+        chosen = chosen.withColumn("part", part)
+        stored = index.join(chosen.select("block", "part").distinct().toDF("block", "part"), "block")  # blocks go only where they are asked for
+        return (stored.groupBy("block", "part").cogroup(chosen.groupBy("block", "part"))
                 .applyInPandas(_search(pivots, k), "query_id long, vec_id long, score double"))
 
     columns = "query_id long, query array<double>, least double, block int"
@@ -164,7 +165,7 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, n_pivot
     least = found.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("lowest"))
     open_ = home.join(least, "query_id", "left").select(
         "query_id", "query", F.coalesce("lowest", F.lit(float("-inf"))).alias("least"), "block")
-    others = search(open_.mapInArrow(_choose(pivots, width, rings, False), columns))
+    others = search(staged(open_.mapInArrow(_choose(pivots, width, rings, False), columns), "vector-queries"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.unionByName(others).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
