@@ -29,3 +29,16 @@ def epoch_to_utc(seconds: Column) -> Column:
     """Epoch seconds (any fraction kept to the microsecond) as UTC wall time."""
     micros = F.round(seconds.cast("decimal(38,9)") * 1000000).cast("long")
     return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+
+
+ZERO = "1970-01-01 00:00:00"
+
+
+def micros_of(ts: Column) -> Column:
+    """A zone-free time as microseconds since 1970, as written."""
+    return F.timestamp_diff("MICROSECOND", wall_clock(ZERO), ts)
+
+
+def floor_to(ts: Column, seconds: int) -> Column:
+    """The start of the stretch of ``seconds`` that a zone-free time lies in."""
+    return F.timestamp_add("MICROSECOND", -F.pmod(micros_of(ts), F.lit(seconds * 1_000_000)), ts)

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["readings", "trusted_readings", "sensor_csv_lines", "forecast_docs", "forecasts"]
+TABLES = ["readings", "trusted_readings", "sensor_csv_lines", "forecast_docs", "forecasts", "field_locations"]
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
