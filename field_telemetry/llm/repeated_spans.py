@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from field_telemetry.llm.tables import table
@@ -103,9 +103,13 @@ PIECE = "anchor long, doc_id {id}, text_key int, start int, codes binary, until
 FOUND = "doc_id {id}, text_key int, start int, until int, source_id {id}, source_start int"
 
 
-def text_key() -> Column:
-    """Tells rows that repeat a ``doc_id`` apart."""
-    return F.hash("text").alias("text_key")
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_key``, which tells rows that repeat a ``doc_id`` apart.
+
+    It is 0 throughout where none does, which makes what is sent smaller.
+    """
+    repeated = documents.groupBy("doc_id").agg(F.count("*").alias("n")).filter("n > 1 and doc_id is not null")
+    return documents.select("doc_id", "text", (F.lit(0) if repeated.isEmpty() else F.hash("text")).alias("text_key"))
 
 
 def _cut(common: np.ndarray):
@@ -197,8 +201,12 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     Documents with a null id neither have nor give spans. Repeated rows have
     the same spans each.
     """
+    return _spans(keyed_texts(documents))
+
+
+def _spans(documents: DataFrame) -> DataFrame:
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    pieces = documents.filter("doc_id is not null").select("doc_id", "text", text_key()).mapInArrow(
+    pieces = documents.filter("doc_id is not null").mapInArrow(
         _cut(common_runs(documents)), PIECE.format(id=id_type))
     stretches = (pieces.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
                  .mapInArrow(_match, FOUND.format(id=id_type)).repartition("doc_id", "text_key"))
@@ -236,9 +244,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     Kept words are joined by single spaces. Every row gives one, null texts have no words.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    spans = repeated_spans(documents).groupBy("doc_id", "text_key").agg(
+    keyed = keyed_texts(documents)
+    spans = _spans(keyed).groupBy("doc_id", "text_key").agg(
         F.array_sort(F.collect_set(F.struct("start", "until"))).alias("spans"))
-    return (documents.select("doc_id", "text", text_key()).join(spans, ["doc_id", "text_key"], "left")
+    return (keyed.join(spans, ["doc_id", "text_key"], "left")
             .select("doc_id", "text", "spans").mapInArrow(_keep, f"doc_id {id_type}, n_words long, n_removed long, text string"))
 
 
