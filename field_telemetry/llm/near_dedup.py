@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -22,6 +23,8 @@ BANDS, BAND_ROWS = 20, 4
 REGISTERS = BANDS * BAND_ROWS
 # Texts that are compared with each other in one task.
 BLOCK_TEXTS = 256
+# Blocks whose maps of runs are compared in one task, and the bits of such a map at most.
+BLOCKS_AT_ONCE, MAP_BITS = 16, 1 << 15
 # Words that a task remembers the hashes of at most.
 MAX_WORDS = 300_000
 
@@ -118,11 +121,53 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "row_key", "node", "bands"])
 
 
+def parity_map(elements: np.ndarray) -> np.ndarray:
+    """Deals runs over some two to four times as many bits, each of which tells whether it got an odd number.
+
+    Two texts differ in at least as many runs as their maps differ in bits.
+    """
+    bits = min(MAP_BITS, max(64, 1 << (2 * len(elements)).bit_length()))
+    dealt = np.bincount((elements & np.uint64(bits - 1)).astype(int), minlength=bits)
+    return np.packbits((dealt & 1).astype(bool), bitorder="little").view("u8")
+
+
+class Maps:
+    """Maps of texts, one a column, by their width."""
+
+    def __init__(self, maps: list[bytes], runs: list[int]) -> None:
+        by_width = defaultdict(list)
+        for at, one in enumerate(maps):
+            by_width[len(one) // 8].append(at)
+        runs = np.array(runs)
+        self.groups = [(np.array(which), runs[which], {width: np.frombuffer(b"".join([maps[at] for at in which]), "u8")
+                                                       .reshape(-1, width).T.copy()})
+                       for width, which in by_width.items()]
+
+    def in_reach(self, one: bytes, runs: int, least: float) -> np.ndarray:
+        """The texts that may have a Jaccard similarity of ``least`` to one with this map and number of runs.
+
+        All that have it are among them.
+        """
+        own, found = np.frombuffer(one, "u8"), []
+        for which, sizes, folded in self.groups:
+            most = (1 - least) / (1 + least) * (sizes + runs) + 1e-6
+            if not (abs(sizes - runs) <= most).any():
+                continue
+            widest = max(folded)
+            width = min(widest, len(own))
+            if width not in folded:  # halves laid over each other are the map of half the width
+                folded[width] = np.bitwise_xor.reduce(folded[widest].reshape(-1, width, len(which)), axis=0)
+            mine = np.bitwise_xor.reduce(own.reshape(-1, width), axis=0)
+            differ = np.bitwise_count(folded[width] ^ mine[:, None]).sum(0, dtype="i4")
+            found.append(which[differ <= most])
+        return np.concatenate(found) if found else np.zeros(0, int)
+
+
 class _Group:
     """Texts of one block, the similarity of one to all, and which of them are linked."""
 
     def __init__(self, texts: list[list[str]], hashes: WordHashes) -> None:
-        sets = [shingles(words, hashes)[0] for words in texts]
+        self.sets = sets = [shingles(words, hashes)[0] for words in texts]
         self.sizes = np.array(list(map(len, sets)))
         self.starts = np.cumsum(self.sizes) - self.sizes
         values, self.ids = np.unique(np.concatenate(sets), return_inverse=True)
@@ -154,17 +199,14 @@ def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         yield list(group)
 
 
-def _links(hub: bytes, block: int, pairs: list[tuple[bytes, bytes | None]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([hub] * len(pairs), pa.binary()), pa.array([block] * len(pairs), pa.int32()),
-         pa.array([a for a, _ in pairs], pa.binary()), pa.array([b for _, b in pairs], pa.binary())],
-        names=["hub", "block", "node", "other"])
+COMPARED = pa.schema({"hub": pa.binary(), "block": pa.int32(), "node": pa.binary(), "other": pa.binary(),
+                      "apart": pa.bool_(), "runs": pa.int32(), "map": pa.binary()})
 
 
 def _compare_with_hub(least: float):
     """Links of each block's texts to their hub, and among those that stay apart from it.
 
-    Texts that are still apart in the end are given once more without a partner.
+    Where the hub has more blocks, each text's map follows, and whether the text is still apart in the end.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -172,11 +214,28 @@ def _compare_with_hub(least: float):
             nodes = [r["node"] for r in rows]
             group, hub = _Group(_folded(pa.array([r["text"] for r in rows])), hashes), nodes.index(rows[0]["hub"])
             pairs = [(nodes[hub], nodes[x]) for x in group.link(hub, group.alike(hub, least))]
-            apart = np.nonzero(group.root != group.root[hub])[0]
-            for one in apart:
+            for one in np.nonzero(group.root != group.root[hub])[0]:
                 pairs += [(nodes[one], nodes[x]) for x in group.link(one, group.alike(one, least))]
-            pairs += [(nodes[one], None) for one in apart if group.root[one] != group.root[hub]]
-            yield _links(rows[0]["hub"], rows[0]["block"], pairs)
+            found = [{"node": a, "other": b} for a, b in pairs]
+            if rows[0]["blocks"] > 1:
+                found += [{"node": node, "apart": bool(group.root[x] != group.root[hub]), "runs": len(group.sets[x]),
+                           "map": parity_map(group.sets[x]).tobytes()} for x, node in enumerate(nodes) if x != hub]
+            place = {"hub": rows[0]["hub"], "block": rows[0]["block"]}
+            yield pa.RecordBatch.from_pylist([place | row for row in found], COMPARED)
+    return read
+
+
+def _blocks_in_reach(least: float):
+    """For each text that asks, the other blocks that hold a text which may be similar to it."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _by_block(batches):
+            asked = [r for r in rows if not r["asks"]]
+            maps, own = Maps([r["map"] for r in asked], [r["runs"] for r in asked]), np.array([r["own"] for r in asked])
+            found = [(int(block), r["node"]) for r in rows if r["asks"]
+                     for block in np.unique(own[maps.in_reach(r["map"], r["runs"], least)]) if block != r["own"]]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([rows[0]["hub"]] * len(found), pa.binary()), pa.array([b for b, _ in found], pa.int32()),
+                 pa.array([n for _, n in found], pa.binary())], names=["hub", "block", "node"])
     return read
 
 
@@ -186,9 +245,10 @@ def _compare_across(least: float):
         hashes = WordHashes()
         for rows in _by_block(batches):
             group, nodes = _Group(_folded(pa.array([r["text"] for r in rows])), hashes), [r["node"] for r in rows]
-            yield _links(rows[0]["hub"], rows[0]["block"], [
-                (nodes[one], nodes[x]) for one, row in enumerate(rows) if row["asks"]
-                for x in group.link(one, group.alike(one, least))])
+            links = [(nodes[one], nodes[x]) for one, row in enumerate(rows) if row["asks"]
+                     for x in group.link(one, group.alike(one, least))]
+            yield pa.RecordBatch.from_arrays([pa.array([pair[side] for pair in links], pa.binary()) for side in (0, 1)],
+                                             names=["node", "other"])
     return read
 
 
@@ -198,32 +258,45 @@ def _similar_texts(texts: DataFrame, stars: DataFrame, least: float) -> DataFram
     ``stars`` has ``hub`` and ``node``, ``texts`` has ``node`` and ``text``. The
     texts around a hub are dealt into blocks of a few hundred, each with the
     hub. Most turn out to be similar to the hub, and so connected to each
-    other. Only the others are then compared with the remaining blocks.
+    other. The others are sent on to those remaining blocks that hold a text
+    in their reach, by maps of some 50 to 100 bytes for each 200 words. Texts that have
+    only a template in common are out of each other's reach, so they aren't
+    sent, however many they are.
     """
-    ceil = lambda n: F.ceil(n / BLOCK_TEXTS).cast("int")
-    sizes = stars.groupBy("hub").agg(ceil(F.count("*")).alias("blocks"))
-    dealt = stars.join(sizes, "hub").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-    members = dealt.unionByName(sizes.select("hub", F.col("hub").alias("node"), "blocks", every_block))
-
-    def compare(rows: DataFrame, read) -> DataFrame:
+    parts = lambda n, size: F.ceil(n / size).cast("int")
+    dealt_by = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    sizes = stars.groupBy("hub").agg(parts(F.count("*"), BLOCK_TEXTS).alias("blocks"))
+    members = (stars.join(sizes, "hub").withColumn("block", dealt_by(F.col("blocks")))
+               .unionByName(sizes.select("hub", F.col("hub").alias("node"), "blocks", each(F.col("blocks")).alias("block"))))
+
+    def in_blocks(rows: DataFrame, read, columns: str) -> DataFrame:
         keys = ["hub", "block", "part"]
-        return (rows.join(texts, "node").repartition(*keys).sortWithinPartitions(*keys)
-                .mapInArrow(read, "hub binary, block int, node binary, other binary"))
-
-    found = staged(compare(members.withColumn("part", F.lit(0)), _compare_with_hub(least)), "near-links")
-    links = found.filter("other is not null").select("node", "other")
-    apart = found.filter("other is null").select("hub", F.col("block").alias("own"), "node").join(sizes.filter("blocks > 1"), "hub")
-    if apart.isEmpty():
+        return staged(rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(read, columns), "near-links")
+
+    compared = in_blocks(members.withColumn("part", F.lit(0)).join(texts, "node"), _compare_with_hub(least),
+                         "hub binary, block int, node binary, other binary, apart boolean, runs int, map binary")
+    links = compared.filter("other is not null").select("node", "other")
+    maps = compared.filter("map is not null").select("hub", F.col("block").alias("own"), "node", "apart", "runs", "map")
+    asking = maps.filter("apart").groupBy("hub").agg(parts(F.count("*"), BLOCK_TEXTS * BLOCKS_AT_ONCE).alias("parts"))
+    if asking.isEmpty():
         return links
-    parts = apart.groupBy("hub").agg(ceil(F.count("*")).alias("parts"))
-    asking = (apart.join(parts, "hub").select("hub", "node", "own", every_block,
-                                              F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
-              .filter("block != own").select("hub", "block", "part", "node", F.lit(True).alias("asks")))
-    asked = dealt.join(parts, "hub").select(
-        "hub", "block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "node", F.lit(False).alias("asks"))
-    across = compare(asking.unionByName(asked), _compare_across(least))
-    return links.unionByName(staged(across.select("node", "other"), "near-links"))
+    several = maps.join(asking.join(sizes, "hub"), "hub")
+    columns = ["hub", "block", "part", "node", "own", "runs", "map", "asks"]
+    asks = (several.filter("apart").withColumn("block", each(parts(F.col("blocks"), BLOCKS_AT_ONCE)))
+            .withColumns({"part": dealt_by(F.col("parts")), "asks": F.lit(True)}))
+    asked = (several.withColumn("part", each(F.col("parts")))
+             .withColumns({"block": F.floor(F.col("own") / BLOCKS_AT_ONCE).cast("int"), "asks": F.lit(False)}))
+    reach = in_blocks(asks.select(columns).unionByName(asked.select(columns)), _blocks_in_reach(least),
+                      "hub binary, block int, node binary")
+
+    wanted = reach.groupBy("hub", "block").agg(parts(F.count("*"), BLOCK_TEXTS).alias("parts"))
+    asks = reach.join(wanted, ["hub", "block"]).select(
+        "hub", "block", dealt_by(F.col("parts")).alias("part"), "node", F.lit(True).alias("asks"))
+    asked = maps.withColumnRenamed("own", "block").join(wanted, ["hub", "block"]).select(
+        "hub", "block", each(F.col("parts")).alias("part"), "node", F.lit(False).alias("asks"))
+    return links.unionByName(in_blocks(asks.unionByName(asked).join(texts, "node"), _compare_across(least),
+                                       "node binary, other binary"))
 
 
 def near_groups(documents: DataFrame, least: float = 0.8) -> DataFrame:
