@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,7 @@ CONTEXT = re.compile(r"passw|passphrase|secret|token|api.?key|credential|bearer|
 RUN = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 NO_LETTERS = "0123456789+/_.=-"
 DIGIT = re.compile(r"[0-9]")
+SIGNS = str.maketrans("", "", "+/_.=-")
 REACH, AROUND = 80, 400
 
 # Names and words that code near secrets is made of; strings built from them are no secrets.
@@ -41,7 +42,8 @@ import export function return default value example changeme placeholder your_to
 """
 
 
-# Words, names and paths in several languages; the pairs of characters in them tell readable strings from random ones.
+# Words, names and paths in several languages. The pairs of characters in them and in the texts themselves tell readable
+# strings from random ones; in a large corpus these few words no longer matter.
 READABLE = """
 authentication authorization administrator configuration implementation environment_variable application_properties
 internationalization responsibilities characteristics telecommunications representative infrastructure documentation
@@ -67,25 +69,51 @@ ontwikkeling verantwoordelijkheid samenwerking gemeenschappelijk informazione co
 PIECE = 63
 
 
-def _folded(text: str) -> str:
-    """Lower-case letters and digits, with ``^`` before a capital inside a word and one space for other characters."""
-    return re.sub(r"[^a-z0-9^]+", " ", re.sub(r"(?<=[a-z])(?=[A-Z])", "^", text).lower())
+# What the pair model tells apart: separators (0), a capital inside a word (1), letters in either case, and digits.
+SYMBOLS, CAPITAL = 38, 1
+LOWER, UPPER = (np.isin(np.arange(256), list(letters)) for letters in (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
+CODES = np.zeros(256, "i8")
+CODES[LOWER] = CODES[UPPER] = np.arange(2, 28)
+CODES[48:58] = np.arange(28, 38)
+# Bytes of text whose pairs are counted at once.
+STRETCH = 1 << 20
 
 
-def _pair_bits() -> dict[tuple[str, str], float]:
-    """How many bits each character costs behind the one before it, in readable strings."""
-    known, letters = _folded(READABLE + IDENTIFIERS.decode()), " ^abcdefghijklmnopqrstuvwxyz0123456789"
-    pairs, firsts = Counter(zip(known, known[1:])), Counter(known[:-1])
-    return {(a, b): -math.log2((pairs[a, b] + 0.3) / (firsts[a] + 0.3 * len(letters))) for a in letters for b in letters}
+def count_pairs(text: bytes) -> np.ndarray:
+    """How often each symbol stands behind each other one in UTF-8 text; several separators count as one."""
+    counts = np.zeros(SYMBOLS * SYMBOLS, "i8")
+    for at in range(0, len(text) - 1, STRETCH):
+        part = np.frombuffer(text, "u1", min(STRETCH + 1, len(text) - at), at)
+        left, right = CODES[part[:-1]], CODES[part[1:]]
+        inside = LOWER[part[:-1]] & UPPER[part[1:]]
+        counts += np.bincount(left * SYMBOLS + np.where(inside, CAPITAL, right), minlength=len(counts))
+        counts += np.bincount(CAPITAL * SYMBOLS + right[inside], minlength=len(counts))
+    counts[0] = 0
+    return counts
 
 
-PAIR_BITS = _pair_bits()
+def pair_bits(counts: np.ndarray | int = 0) -> np.ndarray:
+    """How many bits each symbol costs behind the one before it, in texts with these pairs and in READABLE.
+
+    No pair costs more than 11 bits, however many texts lack it.
+    """
+    pairs = (count_pairs((READABLE + IDENTIFIERS.decode()).encode()) + counts).reshape(SYMBOLS, SYMBOLS) + 0.3
+    return -np.log2(0.98 * pairs / pairs.sum(axis=1, keepdims=True) + 0.02 / SYMBOLS).ravel()
+
+
+READABLE_BITS = pair_bits()
 
 
-def is_readable(text: str, most_bits: float = 4.6) -> bool:
-    """Whether ASCII text is made of word-like parts: these cost about 4 bits a character, random strings about 6."""
-    folded = _folded(text)
-    return sum(map(PAIR_BITS.__getitem__, zip(folded, folded[1:]))) < most_bits * max(1, len(folded) - 1)
+def is_readable(text: str, bits: np.ndarray = READABLE_BITS, most_bits: float = 4.6) -> bool:
+    """Whether ASCII text is made of word-like parts, with no more digits than letters.
+
+    Such parts cost about 4 bits a character, random strings about 6.
+    """
+    digits = len(DIGIT.findall(text))
+    if 2 * digits > len(text.translate(SIGNS)):
+        return False
+    pairs = count_pairs(text.encode())
+    return bool(pairs @ bits < most_bits * max(1, pairs.sum()))
 
 
 def _added_bytes(text: str, around: str) -> int:
@@ -96,23 +124,23 @@ def _added_bytes(text: str, around: str) -> int:
     return len(packer.compress(text.encode())) - len(packer.compress(b""))
 
 
-def novelty(candidate: str, before: str, after: str) -> float:
+def novelty(candidate: str, before: str, after: str, bits: np.ndarray = READABLE_BITS) -> float:
     """The compressed bytes that ``candidate`` adds to what stands around it, per byte of its own.
 
     Near 1 for random strings of any length and alphabet, low for text that
     repeats itself or its surroundings or is put together from common
-    identifiers. Readable strings without digits, such as long words, have
-    none. Long strings are also measured in pieces, of which readable ones
+    identifiers. Readable strings, such as long words, names and paths, have
+    none; ``bits`` says what is readable. Long strings are also measured in pieces, of which readable ones
     add nothing; the larger result counts.
     """
-    if not DIGIT.search(candidate) and is_readable(candidate):
+    if is_readable(candidate, bits):
         return 0.0
     whole = _added_bytes(candidate, before + after)
     if len(candidate) > PIECE:
         size, pieces = math.ceil(len(candidate) / math.ceil(len(candidate) / PIECE)), 0
         for at in range(0, len(candidate), size):
             piece = candidate[at:at + size]
-            if not is_readable(piece):
+            if not is_readable(piece, bits):
                 pieces += _added_bytes(piece, (before + candidate[max(0, at - AROUND):at])[-AROUND:] + after)
         whole = max(whole, pieces)
     return whole / len(candidate)
@@ -156,7 +184,7 @@ class Spans:
         return not whole or (self.found[self.at][0] <= start and end <= self.found[self.at][1])
 
 
-def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int, int]]:
+def find_secrets(text: str, bits: np.ndarray = READABLE_BITS, least_novelty: float = 0.85) -> list[tuple[int, int, int]]:
     """The secrets in a text as (start, place of the kind in KINDS, end), in that order.
 
     Matches of one kind never overlap. ``novel`` strings, those with a
@@ -171,28 +199,52 @@ def find_secrets(text: str, least_novelty: float = 0.85) -> list[tuple[int, int,
     for start, end in suspicious_strings(text):
         if any([spans.meet(start, end, kind > 0) for kind, spans in enumerate(taken)]):
             continue
-        if novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND]) >= least_novelty:
+        if novelty(text[start:end], text[max(0, start - AROUND):start], text[end:end + AROUND], bits) >= least_novelty:
             found.append((start, 3, end))
     return sorted(found)
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(SYMBOLS * SYMBOLS, "i8")
     for batch in batches:
-        spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(text.as_py() or "")]
-                 for text in batch.column(1)]
-        kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc_id", "secrets"])
+        for text in batch.column(0):
+            counts += count_pairs((text.as_py() or "").encode("utf-8", "replace"))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], names=["pair", "n"])
+
+
+def learn_pair_bits(documents: DataFrame) -> np.ndarray:
+    """:func:`pair_bits` of every ``text``, so that what the corpus is written in counts as readable.
+
+    Every task counts its texts; one number for each of the 1,444 pairs reaches the driver.
+    """
+    totals = documents.select("text").mapInArrow(_count, "pair long, n long").groupBy("pair").agg(F.sum("n")).collect()
+    counts = np.zeros(SYMBOLS * SYMBOLS, "i8")
+    for pair, n in totals:
+        counts[pair] = n
+    return pair_bits(counts)
+
+
+def _scan(bits: np.ndarray):
+    kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = [[{"kind": KINDS[k], "start": a, "end": b} for a, k, b in find_secrets(text.as_py() or "", bits)]
+                     for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], names=["doc_id", "secrets"])
+    return read
 
 
 def secret_spans(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``secrets`` of every document: kind, start and end (exclusive) in code points.
 
     Spans are ordered by start, then as in KINDS. Null texts are empty and
-    have none; repeated rows are each reported.
+    have none; repeated rows are each reported. Texts are read twice: first
+    to learn which strings are readable in them.
     """
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(
-        _scan, f"doc_id {id_type}, secrets array<struct<kind:string, start:int, end:int>>")
+        _scan(learn_pair_bits(documents)), f"doc_id {id_type}, secrets array<struct<kind:string, start:int, end:int>>")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,13 +260,13 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(joined(known), 256).alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
 
 
-def _redact(mask: str):
+def _redact(mask: str, bits: np.ndarray):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
             for value in batch.column("text"):
                 text, parts, behind = value.as_py(), [], 0
-                for start, _, end in find_secrets(text or ""):
+                for start, _, end in find_secrets(text or "", bits):
                     if start >= behind:
                         parts += [text[behind:start], mask]
                     behind = max(behind, end)
@@ -230,7 +282,7 @@ def redact_secrets(documents: DataFrame, mask: str = "<secret>") -> DataFrame:
     Texts without secrets and all other columns stay as they are.
     """
     masked = documents.withColumn("_text", F.col("text")).mapInArrow(
-        _redact(mask), documents.withColumn("_text", F.col("text")).schema)
+        _redact(mask, learn_pair_bits(documents)), documents.withColumn("_text", F.col("text")).schema)
     if "n_chars" in documents.columns:
         length = F.length("text").cast(documents.schema["n_chars"].dataType)
         masked = masked.withColumn("n_chars", F.when(F.col("text") != F.col("_text"), length).otherwise(F.col("n_chars")))
